@@ -1,0 +1,31 @@
+"""Record and document ids as Spark expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Text used in place of a missing source key when hashing.
+NULL_KEY_TEXT = "None"
+
+
+def surrogate_id(*parts: Column) -> Column:
+    """First 16 hex digits of the MD5 of the parts joined by '|'."""
+    return F.substring(F.md5(F.concat_ws("|", *parts)), 1, 16)
+
+
+def key_text(key: Column) -> Column:
+    return F.coalesce(key.cast("string"), F.lit(NULL_KEY_TEXT))
+
+
+def element_id(native_id: Column, key: Column, path: Column, sibling_index: Column) -> Column:
+    """A non-empty native ``ID``, else the surrogate of (key, path, index)."""
+    return F.coalesce(
+        F.nullif(native_id, F.lit("")),
+        surrogate_id(key_text(key), path, sibling_index.cast("string")),
+    )
+
+
+def document_id(root_id: Column, key: Column) -> Column:
+    """The root's non-empty ``ID``, else the surrogate of the key."""
+    return F.coalesce(F.nullif(root_id, F.lit("")), surrogate_id(key_text(key)))
