@@ -15,7 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parsed forms are far larger than their payloads; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
