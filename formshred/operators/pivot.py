@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 ANCHOR_COLUMNS = ("tag", "field")
 SCOPES = ("self", "children")
 GRAINS = ("record", "document")
-LINKS = ("record_id", "scoped")
+LINKS = ("record_id", "scoped", "ingest")
 
 
 def sql_text(value: str) -> str:
@@ -45,7 +45,9 @@ class EntitySpec:
 
     ``links='record_id'`` joins on record id alone, as published reporting
     views do; ``'scoped'`` also requires equal source table and document,
-    so colliding or reused ids never mix values across documents.
+    so colliding or reused ids never mix values across documents;
+    ``'ingest'`` requires equal record id and ingest time, so each ingest's
+    leaves stay with that ingest's records.
     """
 
     anchor_column: str
@@ -88,7 +90,15 @@ class EntitySpec:
 def pivot_sql(spec: EntitySpec) -> str:
     """Spark SQL text for ``spec`` over ``{xml_record}`` and ``{xml_attribute}``."""
     scoped = spec.links == "scoped"
-    link_cols = ["source_table", "doc_id", "record_id"] if scoped else ["record_id"]
+    link_cols = {
+        "record_id": ["record_id"],
+        "scoped": ["source_table", "doc_id", "record_id"],
+        "ingest": ["record_id", "link_ts"],
+    }[spec.links]
+    if spec.links == "ingest" and spec.scope != "self":
+        raise ValueError("ingest links are only available for scope 'self'")
+    anchor_link = ", ingest_ts AS link_ts" if spec.links == "ingest" else ""
+    anchor_group = ", ingest_ts" if spec.links == "ingest" else ""
 
     anchor_filter = [f"{spec.anchor_column} = {sql_text(spec.anchor_value)}"]
     if spec.source_tables is not None:
@@ -109,15 +119,15 @@ def pivot_sql(spec: EntitySpec) -> str:
 
     ctes = [
         "anchor AS (\n"
-        "  SELECT record_id, doc_id, source_table, max(ingest_ts) AS ingest_ts\n"
+        f"  SELECT record_id, doc_id, source_table{anchor_link}, max(ingest_ts) AS ingest_ts\n"
         "  FROM {xml_record}\n"
         f"  WHERE {' AND '.join(anchor_filter)}\n"
-        "  GROUP BY record_id, doc_id, source_table\n)",
+        f"  GROUP BY record_id, doc_id, source_table{anchor_group}\n)",
         "leaf AS (\n"
-        f"  SELECT {', '.join(link_cols)},\n    "
+        f"  SELECT {', '.join(c if c != 'link_ts' else 'ingest_ts AS link_ts' for c in link_cols)},\n    "
         + (",\n    ".join(pivot_cases) if pivot_cases else "count(*) AS leaves")
         + "\n  FROM {xml_attribute}\n"
-        f"  GROUP BY {', '.join(link_cols)}\n)",
+        f"  GROUP BY {', '.join(c if c != 'link_ts' else 'ingest_ts' for c in link_cols)}\n)",
     ]
     if not pivot_cases:
         folded = []
