@@ -48,6 +48,9 @@ class EntitySpec:
     so colliding or reused ids never mix values across documents;
     ``'ingest'`` requires equal record id and ingest time, so each ingest's
     leaves stay with that ingest's records.
+
+    ``partition_by`` names further anchor columns (such as ``run_id``) that
+    split every group; they lead the output.
     """
 
     anchor_column: str
@@ -61,6 +64,7 @@ class EntitySpec:
     keys: tuple[tuple[str, str], ...] = ()
     trailing_keys: tuple[tuple[str, str], ...] = ()
     latest_ingest: bool = False
+    partition_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.anchor_column not in ANCHOR_COLUMNS:
@@ -80,7 +84,7 @@ class EntitySpec:
 
     @property
     def output_columns(self) -> list[str]:
-        cols = [name for name, _ in self.keys] + [name for name, _ in self.pivots]
+        cols = list(self.partition_by) + [name for name, _ in self.keys] + [name for name, _ in self.pivots]
         cols += [name for name, _ in self.trailing_keys]
         if self.latest_ingest:
             cols.append("ingest_ts")
@@ -97,8 +101,9 @@ def pivot_sql(spec: EntitySpec) -> str:
     }[spec.links]
     if spec.links == "ingest" and spec.scope != "self":
         raise ValueError("ingest links are only available for scope 'self'")
-    anchor_link = ", ingest_ts AS link_ts" if spec.links == "ingest" else ""
-    anchor_group = ", ingest_ts" if spec.links == "ingest" else ""
+    extra = "".join(f", {c}" for c in spec.partition_by)
+    anchor_link = extra + (", ingest_ts AS link_ts" if spec.links == "ingest" else "")
+    anchor_group = extra + (", ingest_ts" if spec.links == "ingest" else "")
 
     anchor_filter = [f"{spec.anchor_column} = {sql_text(spec.anchor_value)}"]
     if spec.source_tables is not None:
@@ -168,13 +173,15 @@ def pivot_sql(spec: EntitySpec) -> str:
         group_by = ["a.record_id", "a.doc_id", "a.source_table"]
     else:
         group_by = ["a.doc_id"]
+    group_by = [f"a.{c}" for c in spec.partition_by] + group_by
 
     def key_expr(name: str, column: str) -> str:
         if column == "null":
             return f"CAST(NULL AS STRING) AS {name}"
         return f"a.{column} AS {name}"
 
-    select = [key_expr(n, c) for n, c in spec.keys]
+    select = [f"a.{c}" for c in spec.partition_by]
+    select += [key_expr(n, c) for n, c in spec.keys]
     select += [f"max(x.p{i}) AS {name}" for i, (name, _) in enumerate(spec.pivots)]
     select += [key_expr(n, c) for n, c in spec.trailing_keys]
     if spec.latest_ingest:

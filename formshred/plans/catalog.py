@@ -7,8 +7,8 @@
   Parquet table and registers it, for readers that should not recompute
   the joins.
 * :func:`refresh_incident_table` keeps an incident table current by
-  merging one run at a time into hash-bucketed partitions, rewriting only
-  the buckets a run touches.
+  merging runs, in run order, into hash-bucketed partitions, rewriting only
+  the buckets the runs touch.
 """
 
 from __future__ import annotations
@@ -116,10 +116,14 @@ def materialize_reporting_views(
 
 
 INCIDENT_COLUMNS = ("incident_date", "storm_urn", "force", "ingest_ts")
+INCIDENT_TABLE_SCHEMA = (
+    "source_table string, incident_id string, incident_date string, storm_urn string, "
+    "force string, ingest_ts timestamp, bucket int"
+)
 
 
 def _run_incident_spec(spec: EntitySpec) -> EntitySpec:
-    """The same incident spec with leaves linked to records of the same ingest."""
+    """The incident spec per run, with leaves linked to records of the same ingest."""
     return EntitySpec(
         anchor_column=spec.anchor_column,
         anchor_value=spec.anchor_value,
@@ -131,15 +135,18 @@ def _run_incident_spec(spec: EntitySpec) -> EntitySpec:
         links="ingest",
         keys=spec.keys,
         latest_ingest=True,
+        partition_by=("run_id",),
     )
 
 
 def run_incidents(spark: SparkSession, records: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Incidents of both variants computed from one run's record rows."""
+    """Incidents of both variants per run, each computed from that run's own record rows."""
     parts = []
     for table, spec in (("forms_va", rp.VA_INCIDENT), ("forms_vc", rp.VC_INCIDENT)):
         rows = entity_pivot(spark, _run_incident_spec(spec), records, attributes)
-        parts.append(rows.select(F.lit(table).alias("source_table"), "incident_id", *INCIDENT_COLUMNS))
+        parts.append(
+            rows.select("run_id", F.lit(table).alias("source_table"), "incident_id", *INCIDENT_COLUMNS)
+        )
     return parts[0].unionByName(parts[1])
 
 
@@ -150,64 +157,65 @@ def merge_greatest(stored_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     return both.groupBy(*key).agg(*[F.max(c).alias(c) for c in INCIDENT_COLUMNS])
 
 
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("source_table", "incident_id"), F.lit(buckets)).cast("int")
+
+
 def refresh_incident_table(
     spark: SparkSession,
     base: str,
     table: str | None = None,
     buckets: int = 64,
+    runs_per_merge: int | None = None,
 ) -> DataFrame:
-    """Merge each stored run's incidents into the table at ``table``, one run at a time.
-
-    Runs are taken in order of their earliest record ingest time. Each run
-    rewrites only the hash buckets its incidents fall in. A log of merged
-    runs beside the table lets an interrupted refresh resume; merging a run
-    again would change nothing, as values only ever grow to the greatest.
+    """Merge each stored run's incidents into the table at ``table``, in run order.
+
+    Runs are taken in order of their earliest record ingest time and merged
+    ``runs_per_merge`` at a time (default: every pending run in one merge;
+    1 merges strictly run by run). A merge rewrites only the hash buckets its
+    incidents fall in, then logs its runs beside the table, so an
+    interrupted refresh resumes with the runs not yet logged. Merging a run
+    again changes nothing: values only ever grow to the greatest, so merging
+    runs together gives the same table as merging them one by one.
     """
     table = table or scratch_dir(spark, "incident-table")
     data, log = f"{table}/data", f"{table}/merged_runs"
-    schema = (
-        "source_table string, incident_id string, incident_date string, storm_urn string, "
-        "force string, ingest_ts timestamp, bucket int"
-    )
-    empty = spark.createDataFrame([], schema)
-    empty.write.mode("append").partitionBy("bucket").parquet(data)
+    spark.createDataFrame([], INCIDENT_TABLE_SCHEMA).write.mode("append").partitionBy("bucket").parquet(data)
     spark.createDataFrame([], "run_id string").write.mode("append").parquet(log)
 
     records = stored.records(spark, base)
     attributes = stored.attributes(spark, base)
     done = spark.read.schema("run_id string").parquet(log)
-    # One row per run: a handful per day of ingest, never per record.
-    pending = (
+    pending_runs = (
         records.groupBy("run_id")
         .agg(F.min("ingest_ts").alias("first_ts"))
         .join(done, "run_id", "left_anti")
-        .orderBy("first_ts", "run_id")
-        .collect()
     )
-    for run in pending:
-        run_records = records.where(F.col("run_id") == run.run_id)
-        ingest_times = run_records.select("ingest_ts").distinct()
-        run_attrs = attributes.join(ingest_times, "ingest_ts", "left_semi")
-        new_rows = run_incidents(spark, run_records, run_attrs).withColumn(
-            "bucket", F.pmod(F.xxhash64("source_table", "incident_id"), F.lit(buckets)).cast("int")
-        )
+    # One row per run: a handful per day of ingest, never per record.
+    order = [r.run_id for r in pending_runs.orderBy("first_ts", "run_id").collect()]
+    if not order:
+        return spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(data).drop("bucket")
+    pending_records = records.join(pending_runs.select("run_id"), "run_id", "left_semi")
+    per_run = (
+        run_incidents(spark, pending_records, attributes)
+        .withColumn("bucket", _bucket(buckets))
+        .checkpoint(eager=True)
+    )
+    step = runs_per_merge or len(order)
+    for start in range(0, len(order), step):
+        batch = order[start : start + step]
+        new_rows = per_run.where(F.col("run_id").isin(batch))
         touched = new_rows.select("bucket").distinct()
-        current = spark.read.schema(schema).parquet(data).join(touched, "bucket", "left_semi")
-        merged = (
-            merge_greatest(current, new_rows)
-            .withColumn(
-                "bucket", F.pmod(F.xxhash64("source_table", "incident_id"), F.lit(buckets)).cast("int")
-            )
-            .checkpoint(eager=True)
-        )
+        current = spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(data).join(touched, "bucket", "left_semi")
+        merged = merge_greatest(current, new_rows).withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(data)
         )
-        spark.createDataFrame([(run.run_id,)], "run_id string").write.mode("append").parquet(log)
-    return spark.read.schema(schema).parquet(data).drop("bucket")
+        spark.createDataFrame([(r,) for r in batch], "run_id string").write.mode("append").parquet(log)
+    return spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(data).drop("bucket")
 
 
 # Reference SQL (DuckDB) for the merged table: the greatest value per key

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     # Parsed forms are far larger than their payloads; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

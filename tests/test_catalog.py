@@ -34,11 +34,12 @@ def test_materialized_tables_equal_views(spark, sf001):
         assert counts[name] == stored_rows.count()
 
 
+@pytest.mark.parametrize("runs_per_merge", [None, 1])
 @pytest.mark.parametrize("where", ["sf001", "odd"])
-def test_refresh_incident_table(spark, request, where):
+def test_refresh_incident_table(spark, request, where, runs_per_merge):
     base = request.getfixturevalue(where)
     table = tempfile.mkdtemp(prefix="formshred-inc-")
-    result = ct.refresh_incident_table(spark, base, table)
+    result = ct.refresh_incident_table(spark, base, table, runs_per_merge=runs_per_merge)
     assert_same(result, duck(base), ct.REFRESH_INCIDENT_TABLE_SQL)
     again = ct.refresh_incident_table(spark, base, table)
     assert spark_rows(again) == spark_rows(result)
