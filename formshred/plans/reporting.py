@@ -303,3 +303,12 @@ ENTITY_PIVOT_SQL = _plain_pivot(
     "r.field = 'Location'",
     "r.record_id, r.doc_id, r.source_table",
 )
+
+BOTH_INCIDENTS_SQL = (
+    "SELECT 'forms_va' AS source_table, incident_id, incident_date, storm_urn, force, ingest_ts FROM ("
+    + VA_INCIDENT_SQL
+    + ")\nUNION ALL\n"
+    "SELECT 'forms_vc' AS source_table, incident_id, incident_date, storm_urn, force, ingest_ts FROM ("
+    + VC_INCIDENT_SQL
+    + ")"
+)
