@@ -4,7 +4,8 @@ Stored tables are Parquet folders partitioned by ``source_table`` and
 ``run_id``. A run is appended; a repeated run replaces exactly its own
 partitions (dynamic partition overwrite), so an interrupted run can be
 re-run under the same id without touching other runs. The parsed stage is
-persisted once so that the three writes parse every document once.
+checkpointed once as flat node rows, so the three writes parse every
+document once.
 """
 
 from __future__ import annotations
@@ -111,11 +112,8 @@ def ingest_payloads(
     """Shred ``payloads`` under one run and write the three tables."""
     spark = payloads.sparkSession
     ensure_tables(spark, warehouse, fmt)
-    sh = shred(payloads, run_id, ingest_ts).persist()
-    try:
-        write_run(sh, warehouse, mode=mode, fmt=fmt)
-    finally:
-        sh.unpersist()
+    sh = shred(payloads, run_id, ingest_ts).stage()
+    write_run(sh, warehouse, mode=mode, fmt=fmt)
     return sh
 
 
@@ -189,19 +187,16 @@ def ingest_xml_files(
     warehouse = warehouse or scratch_dir(spark, "files-snapshot")
     payloads = scan_xml_files(spark, base, source_table)
     ensure_tables(spark, warehouse, fmt)
-    sh = shred(payloads, run_id, ingest_ts).persist()
-    try:
-        for name, df in (("xml_record", sh.records()), ("xml_attribute", sh.attributes(with_run_id=True))):
-            (
-                df.write.format(fmt)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy(*PARTITION_COLUMNS)
-                .save(table_path(warehouse, name))
-            )
-        write_run(sh, warehouse, fmt=fmt, tables=("xml_parse_error",))
-    finally:
-        sh.unpersist()
+    sh = shred(payloads, run_id, ingest_ts).stage()
+    for name, df in (("xml_record", sh.records()), ("xml_attribute", sh.attributes(with_run_id=True))):
+        (
+            df.write.format(fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*PARTITION_COLUMNS)
+            .save(table_path(warehouse, name))
+        )
+    write_run(sh, warehouse, fmt=fmt, tables=("xml_parse_error",))
     report = run_report(spark, warehouse, sh.run_id, payloads, tables=(source_table,))
     return report.select(
         F.col("source_rows").alias("files_read"),
@@ -240,3 +235,33 @@ def quarantine_errors(
 def document_index(spark: SparkSession, base: str) -> DataFrame:
     """One row per source row: document id, content hash, outcome and row counts."""
     return _shredded(spark, base, None, None).document_index()
+
+
+def shred_incidents(
+    payloads: DataFrame, run_id: str | None = None, ingest_ts: datetime | None = None
+) -> DataFrame:
+    """Shred a payload frame and list the incidents of both form variants.
+
+    The flat parsed stage is checkpointed once, so every payload is parsed
+    once; both incident views then read the record and attribute rows from it.
+    """
+    from formshred.operators.pivot import entity_pivot
+    from formshred.plans import reporting
+
+    spark = payloads.sparkSession
+    sh = shred(payloads, run_id, ingest_ts).stage()
+    records = sh.records()
+    attributes = sh.attributes()
+    parts = []
+    for table, spec in (("forms_va", reporting.VA_INCIDENT), ("forms_vc", reporting.VC_INCIDENT)):
+        parts.append(
+            entity_pivot(spark, spec, records, attributes).select(
+                F.lit(table).alias("source_table"),
+                "incident_id",
+                "incident_date",
+                "storm_urn",
+                "force",
+                "ingest_ts",
+            )
+        )
+    return parts[0].unionByName(parts[1])

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Parsed forms are far larger than their payloads; keep Arrow batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # Remove checkpoint files of intermediate stages once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
