@@ -265,3 +265,37 @@ def shred_incidents(
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+def scan_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Every row of both payload tables as one frame of bytes ready to parse."""
+    return scan_payload_tables(spark, base)
+
+
+def scan_landed_files(spark: SparkSession, base: str, source_table: str = "forms_va") -> DataFrame:
+    """Landed files whose names end in ``.xml``, keyed by base name."""
+    return scan_xml_files(spark, base, source_table)
+
+
+def decode_payloads(spark: SparkSession, base: str, encoding: str = "plain") -> DataFrame:
+    """Each source row's payload as the bytes the parser reads, with length and SHA-256."""
+    payloads = scan_payload_tables(spark, base, encoding=encoding)
+    return payloads.select(
+        "source_table",
+        "export_seq",
+        "source_record_key",
+        "payload_bytes",
+        F.length("payload_bytes").cast("long").alias("byte_length"),
+        F.sha2("payload_bytes", 256).alias("content_hash"),
+    )
+
+
+def shred_documents(
+    spark: SparkSession, base: str, run_id: str | None = None, ingest_ts: datetime | None = None
+) -> DataFrame:
+    """The parser's flat output: one row per record or leaf node, one per failed source row.
+
+    Each node carries its pre-order position, role, tag, attributes, path,
+    sibling index and the position, id and path of the record that owns it.
+    """
+    return _shredded(spark, base, run_id, ingest_ts).flat()

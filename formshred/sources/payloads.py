@@ -12,22 +12,44 @@ from formshred.schemas import SOURCE_TABLES
 from formshred.sources.tables import read_table
 
 
-def payload_bytes(column: Column | str, dtype: T.DataType) -> Column:
+# How a payload column holds its document.
+ENCODINGS = ("plain", "base64", "escaped")
+
+# The five predefined XML entities and their characters; '&amp;' is undone
+# last so that an escaped entity such as '&amp;lt;' becomes '&lt;', not '<'.
+XML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
+
+
+def payload_bytes(column: Column | str, dtype: T.DataType, encoding: str = "plain") -> Column:
     """The bytes handed to the parser.
 
-    Binary payloads are used as they are. Text payloads are encoded as UTF-8
-    whatever encoding their XML declaration names.
+    ``plain``: binary payloads are used as they are and text payloads are
+    encoded as UTF-8, whatever encoding their XML declaration names.
+    ``base64``: the payload (as text) is base64 and is decoded; text that is
+    not valid base64 gives null, which is quarantined. ``escaped``: the
+    document's markup was XML-escaped as text; the five predefined entities
+    are undone before encoding as UTF-8.
     """
+    if encoding not in ENCODINGS:
+        raise ValueError(f"encoding must be one of {ENCODINGS}")
     col = F.col(column) if isinstance(column, str) else column
-    if isinstance(dtype, T.BinaryType):
-        return col
-    return col.cast("string").cast("binary")
+    if encoding == "plain":
+        if isinstance(dtype, T.BinaryType):
+            return col
+        return col.cast("string").cast("binary")
+    text = col.cast("string")
+    if encoding == "base64":
+        return F.try_to_binary(text, F.lit("base64"))
+    for entity, char in XML_ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return text.cast("binary")
 
 
 def scan_payload_tables(
     spark: SparkSession,
     base: str,
     tables: Sequence[str] = SOURCE_TABLES,
+    encoding: str = "plain",
 ) -> DataFrame:
     """Union every source table into one frame of payloads.
 
@@ -43,7 +65,7 @@ def scan_payload_tables(
                 F.lit(name).alias("source_table"),
                 F.col("export_seq"),
                 F.col("source_record_key").cast("string").alias("source_record_key"),
-                payload_bytes("payload", df.schema["payload"].dataType).alias("payload_bytes"),
+                payload_bytes("payload", df.schema["payload"].dataType, encoding).alias("payload_bytes"),
                 F.col("form_version"),
                 F.col("exported_utc"),
                 F.col("landed_utc"),

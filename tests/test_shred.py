@@ -191,3 +191,23 @@ def test_document_index_counts(spark):
     assert rows["k1"].doc_id == "D1"
     assert not rows["k2"].parsed and rows["k2"].record_count == 0 and rows["k2"].doc_id is None
     assert rows["k2"].content_hash is not None
+
+
+def test_payload_encodings(spark):
+    import base64
+
+    from formshred.sources.payloads import payload_bytes
+    from pyspark.sql import types as T
+
+    doc = '<StoredReport ID="D"><Primitive field="a">x &amp; y</Primitive></StoredReport>'
+    escaped = doc.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
+    rows = [(base64.b64encode(doc.encode()).decode(), escaped, doc)]
+    df = spark.createDataFrame(rows, "b64 string, esc string, plain string")
+    got = df.select(
+        payload_bytes("b64", T.StringType(), "base64").alias("a"),
+        payload_bytes("esc", T.StringType(), "escaped").alias("b"),
+        payload_bytes("plain", T.StringType()).alias("c"),
+        payload_bytes(F.lit("not base64!"), T.StringType(), "base64").alias("d"),
+    ).first()
+    assert bytes(got.a) == bytes(got.b) == bytes(got.c) == doc.encode()
+    assert got.d is None
