@@ -19,38 +19,54 @@ def landing_delay_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per source table: rows, late rows, the longest delay and rows landing out of export order.
 
     A row is out of order when some row of its table landed strictly earlier
-    but was exported later. The running maximum of export times in landing
-    order is computed in two levels -- per landing minute, then over minutes
-    -- so no single task has to sort a whole table.
+    but was exported later. Rows are first folded to one per distinct landing
+    time (a bulk load landing at one instant becomes one row), then the
+    running maximum of export times is taken in two levels -- within each
+    landing minute, then over minutes -- and joined back to the rows on
+    (table, landing time).
     """
     rows = _payloads(spark, base).select(
         "source_table",
         "exported_utc",
         "landed_utc",
-        F.date_trunc("minute", "landed_utc").alias("minute"),
         (
             (F.unix_micros("landed_utc") - F.unix_micros("exported_utc")) / F.lit(1_000_000)
         ).cast("long").alias("delay"),
     )
-    per_minute = rows.groupBy("source_table", "minute").agg(F.max("exported_utc").alias("minute_max"))
-    earlier_minutes = per_minute.withColumn(
-        "before_minute",
-        F.max("minute_max").over(
-            Window.partitionBy("source_table")
-            .orderBy("minute")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).drop("minute_max")
-    within_minute = Window.partitionBy("source_table", "minute").orderBy(
-        F.unix_micros("landed_utc")
-    ).rangeBetween(Window.unboundedPreceding, -1)
-    flagged = (
-        rows.withColumn("before_in_minute", F.max("exported_utc").over(within_minute))
-        .join(earlier_minutes, ["source_table", "minute"], "left")
+    per_instant = (
+        rows.groupBy("source_table", "landed_utc")
+        .agg(F.max("exported_utc").alias("instant_max"))
+        .withColumn("minute", F.date_trunc("minute", "landed_utc"))
+    )
+    earlier_minutes = (
+        per_instant.groupBy("source_table", "minute")
+        .agg(F.max("instant_max").alias("minute_max"))
         .withColumn(
-            "out_of_order",
-            F.col("exported_utc") < F.greatest("before_in_minute", "before_minute"),
+            "before_minute",
+            F.max("minute_max").over(
+                Window.partitionBy("source_table")
+                .orderBy("minute")
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
         )
+        .drop("minute_max")
+    )
+    within_minute = (
+        Window.partitionBy("source_table", "minute")
+        .orderBy("landed_utc")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    running = (
+        per_instant.withColumn("before_in_minute", F.max("instant_max").over(within_minute))
+        .join(earlier_minutes, ["source_table", "minute"], "left")
+        .select(
+            "source_table",
+            "landed_utc",
+            F.greatest("before_in_minute", "before_minute").alias("exported_before"),
+        )
+    )
+    flagged = rows.join(running, ["source_table", "landed_utc"], "left").withColumn(
+        "out_of_order", F.col("exported_utc") < F.col("exported_before")
     )
     return flagged.groupBy("source_table").agg(
         F.count(F.lit(1)).alias("rows"),
