@@ -122,32 +122,27 @@ INCIDENT_TABLE_SCHEMA = (
 )
 
 
-def _run_incident_spec(spec: EntitySpec) -> EntitySpec:
-    """The incident spec per run, with leaves linked to records of the same ingest."""
+def _run_incident_spec() -> EntitySpec:
+    """Incidents of both variants per run, with leaves linked to records of the same ingest."""
+    both = rp.BOTH_INCIDENTS
     return EntitySpec(
-        anchor_column=spec.anchor_column,
-        anchor_value=spec.anchor_value,
-        pivots=rp.INCIDENT_FIELDS,
-        scope=spec.scope,
-        grain=spec.grain,
-        source_tables=spec.source_tables,
-        required_field=spec.required_field,
+        anchor_column=both.anchor_column,
+        anchor_value=both.anchor_value,
+        pivots=both.pivots,
+        scope=both.scope,
+        grain=both.grain,
+        source_tables=both.source_tables,
+        required_field=both.required_field,
         links="ingest",
-        keys=spec.keys,
+        keys=both.keys,
         latest_ingest=True,
-        partition_by=("run_id",),
+        partition_by=("run_id", "source_table"),
     )
 
 
 def run_incidents(spark: SparkSession, records: DataFrame, attributes: DataFrame) -> DataFrame:
     """Incidents of both variants per run, each computed from that run's own record rows."""
-    parts = []
-    for table, spec in (("forms_va", rp.VA_INCIDENT), ("forms_vc", rp.VC_INCIDENT)):
-        rows = entity_pivot(spark, _run_incident_spec(spec), records, attributes)
-        parts.append(
-            rows.select("run_id", F.lit(table).alias("source_table"), "incident_id", *INCIDENT_COLUMNS)
-        )
-    return parts[0].unionByName(parts[1])
+    return entity_pivot(spark, _run_incident_spec(), records, attributes)
 
 
 def merge_greatest(stored_rows: DataFrame, new_rows: DataFrame) -> DataFrame:

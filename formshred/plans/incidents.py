@@ -28,16 +28,8 @@ class _Views:
         return entity_pivot(self.spark, rp.REPORTING_SPECS[name], self.records, self.attributes)
 
     def incidents(self) -> DataFrame:
-        """Incidents of both variants, each tagged with its source table."""
-        va = self.view("va_incident").select(
-            F.lit("forms_va").alias("source_table"), "incident_id", "incident_date", "storm_urn",
-            "force", "ingest_ts",
-        )
-        vc = self.view("vc_incident").select(
-            F.lit("forms_vc").alias("source_table"), "incident_id", "incident_date", "storm_urn",
-            "force", "ingest_ts",
-        )
-        return va.unionByName(vc)
+        """Incidents of both variants, each tagged with its source table, in one pass."""
+        return entity_pivot(self.spark, rp.BOTH_INCIDENTS, self.records, self.attributes)
 
 
 def incident_overview(spark: SparkSession, base: str) -> DataFrame:

@@ -250,21 +250,7 @@ def shred_incidents(
 
     spark = payloads.sparkSession
     sh = shred(payloads, run_id, ingest_ts).stage()
-    records = sh.records()
-    attributes = sh.attributes()
-    parts = []
-    for table, spec in (("forms_va", reporting.VA_INCIDENT), ("forms_vc", reporting.VC_INCIDENT)):
-        parts.append(
-            entity_pivot(spark, spec, records, attributes).select(
-                F.lit(table).alias("source_table"),
-                "incident_id",
-                "incident_date",
-                "storm_urn",
-                "force",
-                "ingest_ts",
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    return entity_pivot(spark, reporting.BOTH_INCIDENTS, sh.records(), sh.attributes())
 
 
 def scan_payloads(spark: SparkSession, base: str) -> DataFrame:

@@ -44,6 +44,21 @@ VC_INCIDENT = EntitySpec(
     latest_ingest=True,
 )
 
+# Incidents of both variants in one pass, each grouped within its own source
+# table; per table, identical to that variant's incident view.
+BOTH_INCIDENTS = EntitySpec(
+    anchor_column="tag",
+    anchor_value="CompoundRecord",
+    source_tables=("forms_va", "forms_vc"),
+    scope="self",
+    grain="document",
+    required_field="IncidentDate",
+    keys=(("incident_id", "doc_id"),),
+    pivots=INCIDENT_FIELDS,
+    latest_ingest=True,
+    partition_by=("source_table",),
+)
+
 PERSON_FIELDS = (
     ("person_id", "ConnectPersonGroupRef"),
     ("forename", "Forename"),
