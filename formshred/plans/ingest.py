@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +35,25 @@ def _outputs(sh: Shredded) -> dict[str, DataFrame]:
     }
 
 
+def _readable(spark: SparkSession, path: str, fmt: str, schema) -> bool:
+    try:
+        spark.read.schema(schema).format(fmt).load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def ensure_tables(spark: SparkSession, warehouse: str, fmt: str = "parquet") -> None:
-    """Create the three shredded tables' folders, so an empty run still leaves tables."""
+    """Create any of the three shredded tables that does not exist yet, with its full schema.
+
+    An empty run therefore still leaves three tables; existing tables are
+    only looked up, not written.
+    """
     for name in SHREDDED_TABLES:
-        empty = spark.createDataFrame([], STORED_SCHEMAS[name])
-        empty.write.format(fmt).mode("append").partitionBy(*PARTITION_COLUMNS).save(
-            table_path(warehouse, name)
-        )
+        path = table_path(warehouse, name)
+        if not _readable(spark, path, fmt, STORED_SCHEMAS[name]):
+            empty = spark.createDataFrame([], STORED_SCHEMAS[name])
+            empty.write.format(fmt).mode("append").partitionBy(*PARTITION_COLUMNS).save(path)
 
 
 def write_run(
