@@ -122,18 +122,43 @@ def pivot_sql(spec: EntitySpec) -> str:
     if spec.required_field is not None:
         folded.append("has_required")
 
+    link_select = ", ".join(c if c != "link_ts" else "ingest_ts AS link_ts" for c in link_cols)
+    link_group = ", ".join(c if c != "link_ts" else "ingest_ts" for c in link_cols)
+    wanted = [fname for _, fname in spec.pivots]
+    if spec.required_field is not None:
+        wanted.append(spec.required_field)
+    wanted_list = ", ".join(sql_text(f) for f in dict.fromkeys(wanted))
     ctes = [
         "anchor AS (\n"
         f"  SELECT record_id, doc_id, source_table{anchor_link}, max(ingest_ts) AS ingest_ts\n"
         "  FROM {xml_record}\n"
         f"  WHERE {' AND '.join(anchor_filter)}\n"
         f"  GROUP BY record_id, doc_id, source_table{anchor_group}\n)",
-        "leaf AS (\n"
-        f"  SELECT {', '.join(c if c != 'link_ts' else 'ingest_ts AS link_ts' for c in link_cols)},\n    "
-        + (",\n    ".join(pivot_cases) if pivot_cases else "count(*) AS leaves")
-        + "\n  FROM {xml_attribute}\n"
-        f"  GROUP BY {', '.join(c if c != 'link_ts' else 'ingest_ts' for c in link_cols)}\n)",
+        # Every linked id with at least one leaf, whatever its fields (hash aggregate).
+        "leaf_seen AS (\n"
+        f"  SELECT DISTINCT {link_select}\n"
+        "  FROM {xml_attribute}\n)",
     ]
+    if pivot_cases:
+        # Greatest values, computed over the leaves of the pivoted fields only.
+        ctes.append(
+            "leaf_value AS (\n"
+            f"  SELECT {link_select},\n    "
+            + ",\n    ".join(pivot_cases)
+            + "\n  FROM {xml_attribute}\n"
+            f"  WHERE field IN ({wanted_list})\n"
+            f"  GROUP BY {link_group}\n)"
+        )
+        seen_on = " AND ".join(f"v.{c} = s.{c}" for c in link_cols)
+        ctes.append(
+            "leaf AS (\n"
+            f"  SELECT {', '.join('s.' + c for c in link_cols)}, "
+            + ", ".join(f"v.{c}" for c in folded)
+            + "\n  FROM leaf_seen s\n"
+            f"  LEFT JOIN leaf_value v ON {seen_on}\n)"
+        )
+    else:
+        ctes.append(f"leaf AS (SELECT {', '.join(link_cols)} FROM leaf_seen)")
     if not pivot_cases:
         folded = []
 
