@@ -19,13 +19,10 @@ NODE_SCHEMA = T.StructType(
         T.StructField("tag", T.StringType()),
         T.StructField("field", T.StringType()),
         T.StructField("record_type", T.StringType()),
-        T.StructField("native_id", T.StringType()),
+        T.StructField("record_id", T.StringType()),
+        T.StructField("parent_record_id", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("sibling_index", T.LongType()),
-        T.StructField("owner_node_id", T.IntegerType()),
-        T.StructField("owner_native_id", T.StringType()),
-        T.StructField("owner_path", T.StringType()),
-        T.StructField("owner_sibling_index", T.LongType()),
         T.StructField("kind", T.StringType()),
         T.StructField("value", T.StringType()),
     ]
@@ -34,7 +31,7 @@ NODE_SCHEMA = T.StructType(
 PARSED_SCHEMA = T.StructType(
     [
         T.StructField("error_message", T.StringType()),
-        T.StructField("root_id", T.StringType()),
+        T.StructField("doc_id", T.StringType()),
         T.StructField("nodes", T.ArrayType(NODE_SCHEMA)),
     ]
 )
@@ -44,10 +41,12 @@ PARSED_SCHEMA = T.StructType(
 _parse = F.arrow_udf(xmlwalk.shred_batch, PARSED_SCHEMA).asNondeterministic()
 
 
-def parse_document(payload: Column) -> Column:
-    """``binary -> struct<error_message, root_id, nodes array<node>>``.
+def parse_document(payload: Column, key: Column) -> Column:
+    """``(binary, key) -> struct<error_message, doc_id, nodes array<node>>``.
 
-    A null payload or one that fails to parse gives an error message and no
-    nodes; otherwise the nodes of every record and leaf in document order.
+    A null payload or one that fails to parse gives an error message, no
+    document id and no nodes; otherwise the document id and the nodes of
+    every record and leaf in document order. A record node carries its own
+    and its parent's record id; a leaf carries its owning record's id.
     """
-    return _parse(payload)
+    return _parse(payload, key.cast("string"))
