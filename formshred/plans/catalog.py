@@ -86,6 +86,14 @@ def publish_views(
     return spark.createDataFrame(rows, "schema_kind string, view_name string, column_count int")
 
 
+def materialize_view(spark: SparkSession, rows: DataFrame, path: str, qualified: str) -> DataFrame:
+    """Store ``rows`` as a Parquet table at ``path`` (replacing it) and register it as ``qualified``."""
+    rows.write.mode("overwrite").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    return spark.table(qualified)
+
+
 def materialize_reporting_views(
     spark: SparkSession,
     base: str,
@@ -104,11 +112,10 @@ def materialize_reporting_views(
     counts = None
     for name, spec in rp.REPORTING_SPECS.items():
         path = f"{location.rstrip('/')}/{name}"
-        entity_pivot(spark, spec, records, attributes).write.mode("overwrite").parquet(path)
-        qualified = f"`{schema}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-        count = spark.table(qualified).groupBy().count().select(
+        table = materialize_view(
+            spark, entity_pivot(spark, spec, records, attributes), path, f"`{schema}`.`{name}`"
+        )
+        count = table.groupBy().count().select(
             F.lit(name).alias("view_name"), F.col("count").alias("rows")
         )
         counts = count if counts is None else counts.unionByName(count)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from formshred.operators.shred import Shredded, shred
 from formshred.schemas import SOURCE_TABLES, STORED_SCHEMAS
 from formshred.session import scratch_dir
-from formshred.sources import scan_payload_tables, scan_xml_files
+from formshred.sources import scan_payload_tables, scan_xml_directory, scan_xml_files
 from formshred.sources.tables import read_table, table_path
 
 SHREDDED_TABLES = ("xml_record", "xml_attribute", "xml_parse_error")
@@ -183,22 +183,20 @@ def rerun_ingest_run(
     )
 
 
-def ingest_xml_files(
-    spark: SparkSession,
-    base: str,
-    warehouse: str | None = None,
+def snapshot_files(
+    payloads: DataFrame,
+    warehouse: str,
+    source_table: str,
     run_id: str | None = None,
     ingest_ts: datetime | None = None,
-    source_table: str = "forms_va",
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Shred landed ``.xml`` files into a record and attribute snapshot; report counts.
+    """Shred landed files of one source table into a record and attribute snapshot; report counts.
 
     The record and attribute tables are replaced by this run's rows; parse
     errors are appended to the error table.
     """
-    warehouse = warehouse or scratch_dir(spark, "files-snapshot")
-    payloads = scan_xml_files(spark, base, source_table)
+    spark = payloads.sparkSession
     ensure_tables(spark, warehouse, fmt)
     sh = shred(payloads, run_id, ingest_ts).stage()
     for name, df in (("xml_record", sh.records()), ("xml_attribute", sh.attributes(with_run_id=True))):
@@ -220,6 +218,40 @@ def ingest_xml_files(
     )
 
 
+def ingest_xml_files(
+    spark: SparkSession,
+    base: str,
+    warehouse: str | None = None,
+    run_id: str | None = None,
+    ingest_ts: datetime | None = None,
+    source_table: str = "forms_va",
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Shred the ``.xml`` files of the landed files table into a snapshot; report counts."""
+    warehouse = warehouse or scratch_dir(spark, "files-snapshot")
+    payloads = scan_xml_files(spark, base, source_table)
+    return snapshot_files(payloads, warehouse, source_table, run_id, ingest_ts, fmt)
+
+
+def ingest_xml_directory(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    run_id: str | None = None,
+    ingest_ts: datetime | None = None,
+    source_table: str = "forms_va",
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Shred the ``*.xml`` files under a landing folder into a snapshot; report counts.
+
+    Files are read with Spark's binary file source, which skips names that
+    start with '_' or '.'.
+    """
+    warehouse = warehouse or scratch_dir(spark, "folder-snapshot")
+    payloads = scan_xml_directory(spark, folder, source_table)
+    return snapshot_files(payloads, warehouse, source_table, run_id, ingest_ts, fmt)
+
+
 def _shredded(spark: SparkSession, base: str, run_id: str | None, ingest_ts: datetime | None) -> Shredded:
     return shred(scan_payload_tables(spark, base), run_id, ingest_ts)
 

@@ -61,3 +61,25 @@ def test_folder_scan_reads_xml_files(spark):
     sh = shred(payloads, "run", T0)
     assert sh.records().count() == 3
     assert [e.source_record_key for e in sh.errors().collect()] == ["broken.xml"]
+
+
+def test_folder_ingest_snapshot(spark):
+    from formshred.plans import ingest
+    from formshred.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="formshred-landing-")
+    warehouse = tempfile.mkdtemp(prefix="formshred-wh-")
+    for name, data in {
+        "a.xml": b'<StoredReport ID="A"><CompoundRecord><Primitive field="f">1</Primitive></CompoundRecord></StoredReport>',
+        "b.xml": b"<StoredReport>",
+        "c.tmp": b"<StoredReport/>",
+    }.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    first = ingest.ingest_xml_directory(spark, folder, warehouse).first()
+    second = ingest.ingest_xml_directory(spark, folder, warehouse).first()
+    assert first == second
+    assert (first.files_read, first.documents_parsed, first.documents_errored) == (2, 1, 1)
+    assert (first.records, first.attributes) == (2, 1)
+    assert read_table(spark, warehouse, "xml_record").count() == 2
+    assert read_table(spark, warehouse, "xml_parse_error").count() == 2
