@@ -17,7 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formshred.operators.pivot import entity_pivot
 from formshred.operators.shred import Shredded, shred
+from formshred.plans import reporting
 from formshred.schemas import SOURCE_TABLES, STORED_SCHEMAS
 from formshred.session import scratch_dir
 from formshred.sources import scan_payload_tables, scan_xml_directory, scan_xml_files
@@ -76,8 +78,10 @@ def write_run(
         writer.save(table_path(warehouse, name))
 
 
-def _run_rows(spark: SparkSession, warehouse: str, name: str, run_id: str) -> DataFrame:
-    return read_table(spark, warehouse, name, stored=True).where(F.col("run_id") == run_id)
+def _run_rows(
+    spark: SparkSession, warehouse: str, name: str, run_id: str, fmt: str = "parquet"
+) -> DataFrame:
+    return read_table(spark, warehouse, name, stored=True, fmt=fmt).where(F.col("run_id") == run_id)
 
 
 def _tables_frame(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
@@ -90,20 +94,21 @@ def run_report(
     run_id: str,
     sources: DataFrame,
     tables: Sequence[str] = SOURCE_TABLES,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Counts per source table of one stored run, read back from the written tables."""
     key = ["source_table"]
-    rec = _run_rows(spark, warehouse, "xml_record", run_id)
+    rec = _run_rows(spark, warehouse, "xml_record", run_id, fmt)
     parts = [
         sources.groupBy(*key).agg(F.count(F.lit(1)).alias("source_rows")),
         rec.where(F.col("parent_record_id").isNull())
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("documents_parsed")),
-        _run_rows(spark, warehouse, "xml_parse_error", run_id)
+        _run_rows(spark, warehouse, "xml_parse_error", run_id, fmt)
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("documents_errored")),
         rec.groupBy(*key).agg(F.count(F.lit(1)).alias("records")),
-        _run_rows(spark, warehouse, "xml_attribute", run_id)
+        _run_rows(spark, warehouse, "xml_attribute", run_id, fmt)
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("attributes")),
     ]
@@ -146,7 +151,7 @@ def ingest_source_tables(
     warehouse = warehouse or scratch_dir(spark, "warehouse")
     payloads = scan_payload_tables(spark, base)
     sh = ingest_payloads(payloads, warehouse, run_id, ingest_ts, fmt=fmt)
-    return run_report(spark, warehouse, sh.run_id, scan_payload_tables(spark, base))
+    return run_report(spark, warehouse, sh.run_id, scan_payload_tables(spark, base), fmt=fmt)
 
 
 def rerun_ingest_run(
@@ -172,7 +177,7 @@ def rerun_ingest_run(
     counts = None
     for name in SHREDDED_TABLES:
         part = (
-            _run_rows(spark, warehouse, name, run_id)
+            _run_rows(spark, warehouse, name, run_id, fmt)
             .groupBy("source_table")
             .agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("table_name", F.lit(name))
@@ -208,7 +213,7 @@ def snapshot_files(
             .save(table_path(warehouse, name))
         )
     write_run(sh, warehouse, fmt=fmt, tables=("xml_parse_error",))
-    report = run_report(spark, warehouse, sh.run_id, payloads, tables=(source_table,))
+    report = run_report(spark, warehouse, sh.run_id, payloads, tables=(source_table,), fmt=fmt)
     return report.select(
         F.col("source_rows").alias("files_read"),
         "documents_parsed",
@@ -290,9 +295,6 @@ def shred_incidents(
     The flat parsed stage is checkpointed once, so every payload is parsed
     once; both incident views then read the record and attribute rows from it.
     """
-    from formshred.operators.pivot import entity_pivot
-    from formshred.plans import reporting
-
     spark = payloads.sparkSession
     sh = shred(payloads, run_id, ingest_ts).stage()
     return entity_pivot(spark, reporting.BOTH_INCIDENTS, sh.records(), sh.attributes())

@@ -15,14 +15,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, stored: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, base: str, name: str, stored: bool = False, fmt: str = "parquet"
+) -> DataFrame:
     """Read a table with its declared schema and in its declared column order.
 
     Partitioned folders put partition columns last, so columns are selected
     by name after the read. ``stored=True`` keeps the extra columns this
-    library writes (the attribute table's ``run_id``).
+    library writes (the attribute table's ``run_id``). ``fmt`` is the file
+    format the table was written in.
     """
     schema = STORED_SCHEMAS.get(name, TABLE_SCHEMAS[name])
-    df = spark.read.schema(schema).parquet(table_path(base, name))
+    df = spark.read.schema(schema).format(fmt).load(table_path(base, name))
     wanted = (schema if stored else TABLE_SCHEMAS[name]).fieldNames()
     return df.select(*wanted)

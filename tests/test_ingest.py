@@ -90,3 +90,10 @@ def test_file_snapshot_is_replaced(spark, sf001):
     files = read_table(spark, sf001, "xml_files")
     names = files.select(F.element_at(F.split("file_path", "/"), -1).alias("n"))
     assert a.files_read == names.where(F.col("n").endswith(".xml")).count()
+
+
+def test_ingest_in_another_format(spark, sf001):
+    wh = fresh()
+    report = as_dict(ingest.ingest_source_tables(spark, sf001, wh, "run-1", TS1, fmt="orc"), ["source_table"])
+    assert sum(r["records"] for r in report.values()) == read_table(spark, wh, "xml_record", fmt="orc").count()
+    assert all(r["documents_parsed"] + r["documents_errored"] == r["source_rows"] for r in report.values())
