@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formshred.functions.timeparts import utc_hour_start
 from formshred.schemas import XML_ATTRIBUTE
 from formshred.session import scratch_dir
 from formshred.sources import stored
@@ -65,12 +66,12 @@ def ingest_volume_by_hour(spark: SparkSession, base: str) -> DataFrame:
     docs = (
         stored.records(spark, base)
         .where(F.col("parent_record_id").isNull())
-        .groupBy("source_table", F.date_trunc("hour", "ingest_ts").alias("hour_start"))
+        .groupBy("source_table", utc_hour_start(F.col("ingest_ts")).alias("hour_start"))
         .agg(F.count_distinct("doc_id", "ingest_ts").alias("documents"))
     )
     errors = (
         stored.parse_errors(spark, base)
-        .groupBy("source_table", F.date_trunc("hour", "processed_utc").alias("hour_start"))
+        .groupBy("source_table", utc_hour_start(F.col("processed_utc")).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("errors"))
     )
     return docs.join(errors, ["source_table", "hour_start"], "full").select(

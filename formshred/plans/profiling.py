@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formshred.functions.text import UNICODE_SPACE_CLASS, blank_text, date_format_class, value_length
+from formshred.functions.timeparts import utc_month_start
 from formshred.operators.topk import top_k_per_group
 from formshred.sources import stored
 
@@ -43,7 +44,7 @@ def field_usage_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Monthly leaf, document and non-empty counts per table and field."""
     attrs = stored.attributes(spark, base)
     return (
-        attrs.withColumn("month", F.trunc(F.to_date("ingest_ts"), "month"))
+        attrs.withColumn("month", utc_month_start(F.col("ingest_ts")))
         .groupBy("source_table", "field", "month")
         .agg(
             F.count(_one()).alias("leaf_count"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formshred.functions.timeparts import utc_hour_start
 from formshred.plans.reporting import INCIDENT_FIELDS
 from formshred.session import scratch_dir
 from formshred.streaming.sources import landing_stream, run_stream
@@ -87,7 +88,7 @@ def stream_parse_error_counts(
     sink = sink or scratch_dir(spark, "stream-error-counts")
     checkpoint = checkpoint or scratch_dir(spark, "stream-error-counts-checkpoint")
     errors = landing_stream(spark, landing, "xml_parse_error").withColumn(
-        "window_start", F.date_trunc("hour", "processed_utc")
+        "window_start", utc_hour_start(F.col("processed_utc"))
     )
     counts = errors.groupBy("source_table", "window_start").agg(F.count(F.lit(1)).alias("errors"))
     keys = (
