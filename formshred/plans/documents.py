@@ -183,3 +183,29 @@ FROM xml_attribute a
 WHERE ingest_ts = (SELECT max(ingest_ts) FROM xml_attribute b
                    WHERE b.source_table = a.source_table AND b.doc_id = a.doc_id)
 """
+
+
+def orphan_leaves(spark: SparkSession, base: str) -> DataFrame:
+    """Leaf rows whose record id names no record row of the same document ingest.
+
+    The three tables of a run are written one after another, so an
+    interrupted run can leave leaves without their records; this lists them
+    per (table, document, ingest time, record id) with their row count.
+    """
+    keys = ["source_table", "doc_id", "ingest_ts", "record_id"]
+    records = stored.records(spark, base).select(*keys).distinct()
+    return (
+        stored.attributes(spark, base)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("leaves"))
+        .join(records, keys, "left_anti")
+    )
+
+
+ORPHAN_LEAVES_SQL = """
+SELECT a.source_table, a.doc_id, a.ingest_ts, a.record_id, count(*) AS leaves
+FROM xml_attribute a
+WHERE NOT EXISTS (SELECT 1 FROM xml_record r WHERE r.source_table = a.source_table
+                  AND r.doc_id = a.doc_id AND r.ingest_ts = a.ingest_ts AND r.record_id = a.record_id)
+GROUP BY 1, 2, 3, 4
+"""

@@ -19,6 +19,7 @@ EXACT = [
     ("record_id_collisions", dc.record_id_collisions, dc.RECORD_ID_COLLISIONS_SQL),
     ("ingest_volume_by_hour", dc.ingest_volume_by_hour, dc.INGEST_VOLUME_BY_HOUR_SQL),
     ("latest_document_snapshot", dc.latest_document_snapshot, dc.LATEST_DOCUMENT_SNAPSHOT_SQL),
+    ("orphan_leaves", dc.orphan_leaves, dc.ORPHAN_LEAVES_SQL),
     ("landing_delay_profile", ar.landing_delay_profile, ar.LANDING_DELAY_PROFILE_SQL),
     ("duplicate_payloads", ar.duplicate_payloads, ar.DUPLICATE_PAYLOADS_SQL),
     ("source_key_versions", ar.source_key_versions, ar.SOURCE_KEY_VERSIONS_SQL),

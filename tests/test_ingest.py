@@ -97,3 +97,19 @@ def test_ingest_in_another_format(spark, sf001):
     report = as_dict(ingest.ingest_source_tables(spark, sf001, wh, "run-1", TS1, fmt="orc"), ["source_table"])
     assert sum(r["records"] for r in report.values()) == read_table(spark, wh, "xml_record", fmt="orc").count()
     assert all(r["documents_parsed"] + r["documents_errored"] == r["source_rows"] for r in report.values())
+
+
+def test_orphan_leaves_find_an_interrupted_write(spark, sf001):
+    from formshred.plans.documents import orphan_leaves
+
+    wh = fresh()
+    sh = shred(scan_payload_tables(spark, sf001), "run-x", TS1)
+    ingest.ensure_tables(spark, wh)
+    # Only the attribute table of the run was written before it stopped.
+    sh.attributes(with_run_id=True).write.mode("append").partitionBy("source_table", "run_id").parquet(
+        f"{wh}/xml_attribute.parquet"
+    )
+    found = orphan_leaves(spark, wh)
+    assert found.agg(F.sum("leaves")).first()[0] == sh.attributes().count()
+    ingest.rerun_ingest_run(spark, sf001, wh, "run-x", TS1)
+    assert orphan_leaves(spark, wh).count() == 0
