@@ -328,7 +328,8 @@ def shred_documents(
 ) -> DataFrame:
     """The parser's flat output: one row per record or leaf node, one per failed source row.
 
-    Each node carries its pre-order position, role, tag, attributes, path,
-    sibling index and the position, id and path of the record that owns it.
+    Each node carries its pre-order position, role, tag, attributes, path and
+    sibling index; a record node its record id and its parent's, a leaf the
+    id of the record that owns it, its kind and its value.
     """
     return _shredded(spark, base, run_id, ingest_ts).flat()
