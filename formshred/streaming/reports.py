@@ -30,6 +30,9 @@ def _overwrite_each_batch(path: str):
 
 
 def _complete_to(path: str, df: DataFrame, checkpoint: str, available_now: bool) -> None:
+    """Keep the complete aggregate ``df`` as a Parquet table at ``path`` (empty until data lands)."""
+    spark = df.sparkSession
+    spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
     writer = (
         df.writeStream.outputMode("complete")
         .foreachBatch(_overwrite_each_batch(path))

@@ -86,3 +86,13 @@ def test_stream_incident_refresh_any_arrival_order(spark, request, where):
     release(staging, landing, [n for n in waves[0] if n.startswith("xml_record")] + waves[1])
     result = srep.stream_incident_refresh(spark, landing, sink, ck)
     assert_same(result, duck(base), rp.BOTH_INCIDENTS_SQL)
+
+
+def test_streams_over_an_empty_landing_folder(spark):
+    landing = tempfile.mkdtemp(prefix="formshred-empty-")
+    assert srep.stream_field_coverage(spark, landing).count() == 0
+    assert srep.stream_parse_error_counts(spark, landing).count() == 0
+    assert srep.stream_incident_refresh(spark, landing).count() == 0
+    totals = {r.source_table: r for r in sing.stream_ingest_forms(spark, landing).collect()}
+    assert set(totals) == {"forms_va", "forms_vc"} and all(r.source_rows == 0 for r in totals.values())
+    assert sing.stream_ingest_files(spark, landing).first().files_read == 0
