@@ -43,3 +43,18 @@ def test_refresh_incident_table(spark, request, where, runs_per_merge):
     assert_same(result, duck(base), ct.REFRESH_INCIDENT_TABLE_SQL)
     again = ct.refresh_incident_table(spark, base, table)
     assert spark_rows(again) == spark_rows(result)
+
+
+def test_views_over_an_ingested_warehouse(spark, sf001):
+    from formshred.plans import ingest
+    from formshred.sources.tables import table_path
+
+    warehouse = tempfile.mkdtemp(prefix="formshred-pub-")
+    ingest.ingest_source_tables(spark, sf001, warehouse).collect()
+    spark.read.parquet(table_path(sf001, "known_structure")).write.parquet(table_path(warehouse, "known_structure"))
+    ct.publish_views(spark, warehouse, store_schema="pub_store", validation_schema="pub_val",
+                     reporting_schema="pub_rep")
+    assert spark_rows(spark.table("pub_rep.va_incident")) == spark_rows(rp.va_incident(spark, warehouse))
+    assert spark_rows(spark.table("pub_val.run_reconciliation")) == spark_rows(
+        vd.run_reconciliation(spark, warehouse)
+    )
