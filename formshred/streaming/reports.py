@@ -56,11 +56,16 @@ def stream_field_coverage(
     sink: str | None = None,
     checkpoint: str | None = None,
     available_now: bool = True,
+    layout: str = "landing",
 ) -> DataFrame:
-    """Field coverage of leaf rows streaming in, exact, across stops and restarts."""
+    """Field coverage of leaf rows streaming in, exact, across stops and restarts.
+
+    ``layout='table'`` follows the stored attribute table under ``landing``
+    as ingest runs append to it.
+    """
     sink = sink or scratch_dir(spark, "stream-coverage")
     checkpoint = checkpoint or scratch_dir(spark, "stream-coverage-checkpoint")
-    leaves = landing_stream(spark, landing, "xml_attribute")
+    leaves = landing_stream(spark, landing, "xml_attribute", layout=layout)
     counts = leaves.groupBy("source_table", "field").agg(F.count(F.lit(1)).alias("field_count"))
     documents = (
         leaves.dropDuplicates(["source_table", "field", "doc_id"])
@@ -86,11 +91,12 @@ def stream_parse_error_counts(
     sink: str | None = None,
     checkpoint: str | None = None,
     available_now: bool = True,
+    layout: str = "landing",
 ) -> DataFrame:
     """Quarantined rows per source table and UTC hour, late rows counted in their own hour."""
     sink = sink or scratch_dir(spark, "stream-error-counts")
     checkpoint = checkpoint or scratch_dir(spark, "stream-error-counts-checkpoint")
-    errors = landing_stream(spark, landing, "xml_parse_error").withColumn(
+    errors = landing_stream(spark, landing, "xml_parse_error", layout=layout).withColumn(
         "window_start", utc_hour_start(F.col("processed_utc"))
     )
     counts = errors.groupBy("source_table", "window_start").agg(F.count(F.lit(1)).alias("errors"))
@@ -226,6 +232,7 @@ def stream_incident_refresh(
     checkpoint: str | None = None,
     buckets: int = 64,
     available_now: bool = True,
+    layout: str = "landing",
 ) -> DataFrame:
     """Incident rows of both variants, maintained as record and leaf rows stream in.
 
@@ -240,7 +247,7 @@ def stream_incident_refresh(
         spark.createDataFrame([], schema).write.mode("append").partitionBy("bucket").parquet(f"{sink}/{name}")
     null = F.lit(None)
     records = (
-        landing_stream(spark, landing, "xml_record")
+        landing_stream(spark, landing, "xml_record", layout=layout)
         .where((F.col("tag") == "CompoundRecord") & F.col("source_table").isin(*INCIDENT_TABLES))
         .select(
             F.lit("anchor").alias("kind"),
@@ -252,7 +259,7 @@ def stream_incident_refresh(
             null.cast("boolean").alias("has_date"),
         )
     )
-    leaves = landing_stream(spark, landing, "xml_attribute").select(
+    leaves = landing_stream(spark, landing, "xml_attribute", layout=layout).select(
         F.lit("leaf").alias("kind"),
         "record_id",
         null.cast("string").alias("doc_id"),

@@ -96,3 +96,21 @@ def test_streams_over_an_empty_landing_folder(spark):
     totals = {r.source_table: r for r in sing.stream_ingest_forms(spark, landing).collect()}
     assert set(totals) == {"forms_va", "forms_vc"} and all(r.source_rows == 0 for r in totals.values())
     assert sing.stream_ingest_files(spark, landing).first().files_read == 0
+
+
+def test_streams_follow_an_ingested_warehouse(spark, sf001):
+    from datetime import datetime, timezone
+
+    wh = tempfile.mkdtemp(prefix="formshred-swh-")
+    sink = tempfile.mkdtemp(prefix="formshred-cov-")
+    ck = tempfile.mkdtemp(prefix="formshred-covck-")
+    ingest.ingest_source_tables(spark, sf001, wh, "run-1", datetime(2024, 1, 1, tzinfo=timezone.utc)).collect()
+    first = srep.stream_field_coverage(spark, wh, sink, ck, layout="table")
+    assert spark_rows(first) == spark_rows(vd.field_coverage(spark, wh))
+    # A second run lands; the restarted stream counts only the new files.
+    ingest.ingest_source_tables(spark, sf001, wh, "run-2", datetime(2024, 1, 2, tzinfo=timezone.utc)).collect()
+    second = srep.stream_field_coverage(spark, wh, sink, ck, layout="table")
+    assert spark_rows(second) == spark_rows(vd.field_coverage(spark, wh))
+    incidents = srep.stream_incident_refresh(spark, wh, layout="table")
+    both = rp.entity_pivot(spark, wh, rp.BOTH_INCIDENTS)
+    assert spark_rows(incidents) == spark_rows(both)
