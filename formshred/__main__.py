@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     p_ingest.add_argument("--base", required=True, help="folder holding forms_va and forms_vc")
     p_ingest.add_argument("--warehouse", required=True, help="folder of the shredded tables")
     p_ingest.add_argument("--run-id", default=None)
+    p_ingest.add_argument("--encoding", default="plain", choices=["plain", "base64", "escaped"])
 
     p_publish = sub.add_parser("publish", help="publish the validation and reporting views")
     p_publish.add_argument("--warehouse", required=True)
@@ -77,7 +78,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(master=args.master)
     if args.command == "ingest":
-        ingest.ingest_source_tables(spark, args.base, args.warehouse, args.run_id).show(truncate=False)
+        ingest.ingest_source_tables(
+            spark, args.base, args.warehouse, args.run_id, encoding=args.encoding
+        ).show(truncate=False)
     elif args.command == "publish":
         catalog.publish_views(spark, args.warehouse).show(truncate=False)
     else:

@@ -142,14 +142,16 @@ def ingest_source_tables(
     run_id: str | None = None,
     ingest_ts: datetime | None = None,
     fmt: str = "parquet",
+    encoding: str = "plain",
 ) -> DataFrame:
     """Shred every row of both payload tables under one run, append, and report counts.
 
     ``warehouse`` is where the shredded tables live (default: a new folder
-    under the session's shared folder).
+    under the session's shared folder). ``encoding`` says how the payload
+    column holds its document: ``plain``, ``base64`` or ``escaped``.
     """
     warehouse = warehouse or scratch_dir(spark, "warehouse")
-    payloads = scan_payload_tables(spark, base)
+    payloads = scan_payload_tables(spark, base, encoding=encoding)
     sh = ingest_payloads(payloads, warehouse, run_id, ingest_ts, fmt=fmt)
     return run_report(spark, warehouse, sh.run_id, scan_payload_tables(spark, base), fmt=fmt)
 
@@ -161,6 +163,7 @@ def rerun_ingest_run(
     run_id: str,
     ingest_ts: datetime,
     fmt: str = "parquet",
+    encoding: str = "plain",
 ) -> DataFrame:
     """Repeat a run under the same id, replacing only that run's partitions.
 
@@ -168,7 +171,7 @@ def rerun_ingest_run(
     copy of the run; other runs are untouched; repeating it changes nothing.
     Reports the run's rows per stored table and source table afterwards.
     """
-    payloads = scan_payload_tables(spark, base)
+    payloads = scan_payload_tables(spark, base, encoding=encoding)
     ingest_payloads(payloads, warehouse, run_id, ingest_ts, mode="replace_run", fmt=fmt)
     grid = spark.createDataFrame(
         [(t, s) for t in SHREDDED_TABLES for s in SOURCE_TABLES],

@@ -113,3 +113,33 @@ def test_orphan_leaves_find_an_interrupted_write(spark, sf001):
     assert found.agg(F.sum("leaves")).first()[0] == sh.attributes().count()
     ingest.rerun_ingest_run(spark, sf001, wh, "run-x", TS1)
     assert orphan_leaves(spark, wh).count() == 0
+
+
+def test_ingest_base64_payload_tables(spark, sf001):
+    import base64
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    encoded = tempfile.mkdtemp(prefix="formshred-b64-")
+    for name in ("forms_va", "forms_vc"):
+        table = pq.read_table(os.path.join(sf001, f"{name}.parquet"))
+        column = table.column("payload")
+        texts = []
+        for value in column.to_pylist():
+            if value is None:
+                texts.append(None)
+            else:
+                raw = value.encode("utf-8") if isinstance(value, str) else value
+                texts.append(base64.b64encode(raw).decode("ascii"))
+        values = pa.array(texts, pa.string()) if pa.types.is_string(column.type) else pa.array(
+            [None if t is None else t.encode("ascii") for t in texts], pa.binary()
+        )
+        table = table.set_column(table.schema.get_field_index("payload"), "payload", values)
+        pq.write_table(table, os.path.join(encoded, f"{name}.parquet"))
+    plain = as_dict(ingest.ingest_source_tables(spark, sf001, fresh(), "r", TS1), ["source_table"])
+    decoded = as_dict(
+        ingest.ingest_source_tables(spark, encoded, fresh(), "r", TS1, encoding="base64"), ["source_table"]
+    )
+    assert decoded == plain
