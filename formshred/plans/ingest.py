@@ -92,15 +92,17 @@ def run_report(
     spark: SparkSession,
     warehouse: str,
     run_id: str,
-    sources: DataFrame,
     tables: Sequence[str] = SOURCE_TABLES,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Counts per source table of one stored run, read back from the written tables."""
+    """Counts per source table of one stored run, read back from the written tables.
+
+    Every source row read yields either one root record or one error row, so
+    the rows read are the documents parsed plus the documents quarantined.
+    """
     key = ["source_table"]
     rec = _run_rows(spark, warehouse, "xml_record", run_id, fmt)
     parts = [
-        sources.groupBy(*key).agg(F.count(F.lit(1)).alias("source_rows")),
         rec.where(F.col("parent_record_id").isNull())
         .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("documents_parsed")),
@@ -115,8 +117,13 @@ def run_report(
     out = _tables_frame(spark, tables)
     for part in parts:
         out = out.join(part, key, "left")
-    counts = ["source_rows", "documents_parsed", "documents_errored", "records", "attributes"]
-    return out.select("source_table", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    counts = ["documents_parsed", "documents_errored", "records", "attributes"]
+    out = out.select("source_table", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+    return out.select(
+        "source_table",
+        (F.col("documents_parsed") + F.col("documents_errored")).alias("source_rows"),
+        *counts,
+    )
 
 
 def ingest_payloads(
@@ -153,7 +160,7 @@ def ingest_source_tables(
     warehouse = warehouse or scratch_dir(spark, "warehouse")
     payloads = scan_payload_tables(spark, base, encoding=encoding)
     sh = ingest_payloads(payloads, warehouse, run_id, ingest_ts, fmt=fmt)
-    return run_report(spark, warehouse, sh.run_id, scan_payload_tables(spark, base), fmt=fmt)
+    return run_report(spark, warehouse, sh.run_id, fmt=fmt)
 
 
 def rerun_ingest_run(
@@ -216,7 +223,7 @@ def snapshot_files(
             .save(table_path(warehouse, name))
         )
     write_run(sh, warehouse, fmt=fmt, tables=("xml_parse_error",))
-    report = run_report(spark, warehouse, sh.run_id, payloads, tables=(source_table,), fmt=fmt)
+    report = run_report(spark, warehouse, sh.run_id, tables=(source_table,), fmt=fmt)
     return report.select(
         F.col("source_rows").alias("files_read"),
         "documents_parsed",
