@@ -143,3 +143,17 @@ def test_ingest_base64_payload_tables(spark, sf001):
         ingest.ingest_source_tables(spark, encoded, fresh(), "r", TS1, encoding="base64"), ["source_table"]
     )
     assert decoded == plain
+
+
+def test_batch_without_errors_still_has_an_error_table(spark):
+    wh = fresh()
+    good = spark.createDataFrame(
+        [("forms_va", 1, "k1", b'<StoredReport ID="D"><CompoundRecord/></StoredReport>')],
+        "source_table string, export_seq long, source_record_key string, payload_bytes binary",
+    )
+    ingest.ingest_payloads(good, wh, "run-1", TS1)
+    assert read_table(spark, wh, "xml_record").count() == 2
+    errors = read_table(spark, wh, "xml_parse_error")
+    assert errors.count() == 0 and errors.columns == [
+        "run_id", "source_table", "source_record_key", "error_message", "processed_utc"
+    ]
