@@ -193,8 +193,8 @@ def _look_up(grams: np.ndarray, model: Model) -> np.ndarray:
         reached[rest] = level
         level += 1
     least = np.where((grams & np.uint64(1)) == 1, LEAST_PAIRS, 1)
-    # A level spans counts from one power of the base to the next; its middle stands for it.
-    middle = np.maximum(np.floor(least * BASE ** (reached - 0.5)), least)
+    # A level spans counts from one power of the base to the next; a whole number near its middle stands for it.
+    middle = np.maximum(np.round(least * BASE ** (reached - 0.5)), np.ceil(least * BASE ** (reached - 1.0)))
     return np.where(reached > 0, middle, 0)
 
 

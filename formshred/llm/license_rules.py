@@ -217,7 +217,7 @@ ms-rl            | microsoft | microsoft reciprocal licen[cs]e
 oracle-bcl       | oracle    | oracle binary code licen[cs]e
 lppl-1.3c        | latex     | latex project public licen[cs]e
 mulanpsl-2.0     | mulan     | mulan (psl|permissive software licen[cs]e)( v2)?
-beerware         | beer      | beer ?ware licen[cs]e
+beerware         | beerware  | beerware licen[cs]e
 wtfpl            | wtfpl     | wtfpl
 unlicense        | unlicense | (the )?unlicense
 json             | json      | json licen[cs]e
@@ -248,13 +248,13 @@ cc-by-sa         | cc        | cc by sa
 cc-by-4.0        | cc        | cc by 4 0
 cc-by-3.0        | cc        | cc by 3 0
 cc-by-2.0        | cc        | cc by 2 0
-cc-by-nc-nd      | noderivatives | creative commons attribution non ?commercial no ?derivatives
-cc-by-nc-nd      | noderivs  | creative commons attribution non ?commercial no ?derivs
-cc-by-nc-sa      | sharealike | creative commons attribution non ?commercial share ?alike
-cc-by-sa         | sharealike | creative commons attribution share ?alike
-cc-by-sa         | alike     | creative commons attribution share alike
-cc-by-nc         | noncommercial | creative commons attribution noncommercial
-cc-by-nd         | noderivatives | creative commons attribution noderivatives
+cc-by-nc-nd      | creative  | creative commons attribution non ?commercial no ?derivatives
+cc-by-nc-nd      | creative  | creative commons attribution non ?commercial no ?derivs
+cc-by-nc-sa      | creative  | creative commons attribution non ?commercial share ?alike
+cc-by-sa         | creative  | creative commons attribution share ?alike
+cc-by-sa         | creative  | creative commons attribution share alike
+cc-by-nc         | creative  | creative commons attribution noncommercial
+cc-by-nd         | creative  | creative commons attribution noderivatives
 cc-by-4.0        | creative  | creative commons attribution( international)?( licen[cs]e)?( version| v)? 4 0
 cc-by            | creative  | creative commons attribution( licen[cs]e)?
 creative-commons | creative  | creative commons( public)? licen[cs]e
