@@ -26,9 +26,9 @@ from formshred.llm.rows import field, pack, read_documents, unpack
 NONE = np.int64(2**62)
 # Texts of together so many characters are split into words before their new words are encoded.
 BLOCK_CHARS = 1 << 20
-# Leaves of all trees that are built at once, and words whose ids are remembered.
-MOST_LEAVES = 1 << 22
-MOST_WORDS = 1 << 19
+# Leaves of all trees that are built at once, and stretches whose ids are remembered.
+MOST_LEAVES = 1 << 18
+MOST_KNOWN = 1 << 18
 
 
 class WordEncoder:
@@ -45,20 +45,18 @@ class WordEncoder:
         keys = ids[:, 0] << 32 | ids[:, 1]
         self.order = np.argsort(keys, kind="stable")
         self.keys, self.merged = keys[self.order], ids[:, 2]
-        self.known: dict[str, list[int]] = {}
 
     def encode(self, words: set[str]) -> dict[str, list[int]]:
-        """The words' ids. They are remembered until too many are."""
-        if len(self.known) + len(words) > MOST_WORDS:
-            self.known = {}
+        """The words' ids."""
+        found: dict[str, list[int]] = {}
         by_width: dict[int, list[str]] = {}
-        for word in words - self.known.keys():
+        for word in words:
             by_width.setdefault(1 << max(1, (len(word) - 1).bit_length()), []).append(word)
         for width, same in by_width.items():
             step = max(1, MOST_LEAVES // width)
             for start in range(0, len(same), step):
-                self._merge_all(same[start : start + step], width)
-        return self.known
+                found |= self._merge_all(same[start : start + step], width)
+        return found
 
     def _ranks(self, left: np.ndarray, right: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
         """Leaves for pairs of symbols: rank first, then place; ``NONE`` for pairs that don't merge."""
@@ -67,7 +65,7 @@ class WordEncoder:
         merges = (self.keys[found] == keys) & (left >= 0) & (right >= 0)
         return np.where(merges, self.order[found] * width + places, NONE)
 
-    def _merge_all(self, words: list[str], width: int) -> None:
+    def _merge_all(self, words: list[str], width: int) -> dict[str, list[int]]:
         symbols = np.full((len(words), width + 1), -1, dtype=np.int64)
         for row, word in enumerate(words):
             parts = [*word[:-1], word[-1] + self.suffix]
@@ -98,8 +96,10 @@ class WordEncoder:
             left = self._ranks(symbols[rows, previous], symbols[rows, place], previous, width)
             self._update(tree, rows[~first], previous[~first], left[~first], width)
             rows = rows[tree[rows, 1] < NONE]
-        for word, ids in zip(words, symbols, strict=True):
-            self.known[word] = ids[ids >= 0].tolist()
+        kept = symbols >= 0
+        ends = np.cumsum(kept.sum(axis=1)).tolist()
+        ids = symbols[kept].tolist()
+        return {word: ids[start:end] for word, start, end in zip(words, [0, *ends], ends, strict=False)}
 
     @staticmethod
     def _update(tree: np.ndarray, rows: np.ndarray, places: np.ndarray, values: np.ndarray, width: int) -> None:
@@ -134,7 +134,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         rows = [self._stretches(text) for text in texts]
-        if len(self.known) > MOST_WORDS:
+        if len(self.known) > MOST_KNOWN:
             self.known = dict(self.special)
         new = {part: None for own in rows for part in own if part not in self.known}
         words = {part: [word for word, _ in self.split(self.normalize(part))] for part in new}

@@ -205,4 +205,4 @@ def test_license_scan_resolves_overlaps(spark, docs, empty):
 def test_every_pattern_needs_its_keyword():
     for rule in [*licenses.PHRASE_RULES, *licenses.SIGNATURES]:
         required = re.sub(r"\([^()]*\)\?", "", rule.pattern).replace("licen[cs]e", "license licence")
-        assert rule.keyword in re.split("[ ()|]", required), rule
+        assert rule.keyword in re.split("[ ()|}]", required), rule
