@@ -180,14 +180,9 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
         raise ValueError("only files without a decoder are supported")
     tokens = {i: token for token, i in definition["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-    held = encoded.sparkSession.sparkContext.broadcast(tokens)
-
-    @F.pandas_udf("string")
-    def texts(rows: pd.Series) -> pd.Series:
-        names = held.value
-        return pd.Series([" ".join([names[i] for i in row if i in names]) if row is not None else "" for row in rows])
-
-    return unpack(pack(encoded).withColumn("decoded", texts(field(ids))), decoded=F.col("decoded"))
+    names = F.from_json(F.lit(json.dumps([tokens.get(i) for i in range(max(tokens) + 1)])), "array<string>")
+    text = F.array_join(F.transform(field(ids), lambda i: F.get(names, i)), " ")
+    return unpack(pack(encoded), decoded=F.coalesce(text, F.lit("")))
 
 
 def token_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
