@@ -29,8 +29,9 @@ LINKS = ("record_id", "scoped", "ingest")
 
 
 def sql_text(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL string literal for a template, in which single braces mark table names."""
+    literal = value.replace("\\", "\\\\").replace("'", "\\'")
+    return "'" + literal.replace("{", "{{").replace("}", "}}") + "'"
 
 
 @dataclass(frozen=True)

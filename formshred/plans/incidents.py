@@ -165,7 +165,8 @@ def incident_version_changes(spark: SparkSession, base: str) -> DataFrame:
         .distinct()
     )
     fields = {"incident_date": "IncidentDate", "storm_urn": "StormURN", "force": "IncidentForce"}
-    folded = attrs.groupBy(*ingest_keys, "record_id").agg(
+    wanted = attrs.where(F.col("field").isin(list(fields.values())))
+    folded = wanted.groupBy(*ingest_keys, "record_id").agg(
         *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(c) for c, f in fields.items()]
     )
     per_ingest = (

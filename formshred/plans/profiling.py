@@ -214,26 +214,26 @@ def value_length_quantiles(spark: SparkSession, base: str, accuracy: int = 1000)
     )
 
 
-def approx_field_coverage(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Field coverage with HyperLogLog++ estimates of distinct documents."""
+def approx_field_coverage(spark: SparkSession, base: str, precision: int = 14) -> DataFrame:
+    """Field coverage with HyperLogLog estimates of distinct documents."""
     return (
         stored.attributes(spark, base)
         .groupBy("source_table", "field")
         .agg(
             F.count(_one()).alias("field_count"),
-            F.approx_count_distinct("doc_id", rsd).alias("document_count_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", precision)).alias("document_count_estimate"),
         )
     )
 
 
-def approx_distinct_values(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_values(spark: SparkSession, base: str, precision: int = 14) -> DataFrame:
     """Estimated distinct values per field, to tell pick lists from free text."""
     return (
         stored.attributes(spark, base)
         .groupBy("source_table", "field")
         .agg(
             F.count(_one()).alias("leaf_count"),
-            F.approx_count_distinct("value", rsd).alias("distinct_values_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("value", precision)).alias("distinct_values_estimate"),
         )
     )
 
