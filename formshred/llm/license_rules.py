@@ -263,7 +263,7 @@ public-domain    | domain    | public domain dedication
 copyright        | copyright | copyright( c)? (19|20)\d\d
 copyright        | copyrighted | copyrighted( material)?
 proprietary      | proprietary | proprietary licen[cs]e
-proprietary      | rights    | no part of this (\S+ ){0,10}may be reproduced
+proprietary      | reproduced | no part of this (\S+ ){0,10}may be reproduced
 """
 
 # Identifiers that follow "SPDX-License-Identifier:"; the label is the identifier.
