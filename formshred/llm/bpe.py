@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -45,10 +46,16 @@ class WordEncoder:
         keys = ids[:, 0] << 32 | ids[:, 1]
         self.order = np.argsort(keys, kind="stable")
         self.keys, self.merged = keys[self.order], ids[:, 2]
-
-    def encode(self, words: set[str]) -> dict[str, list[int]]:
-        """The words' ids."""
-        found: dict[str, list[int]] = {}
+        # The ids of single characters by code point, inside a word and at its end; -1 for none.
+        inside = {ord(part): i for part, i in self.vocabulary.items() if len(part) == 1}
+        last = {ord(part[0]): i for part, i in self.vocabulary.items() if part[1:] == self.suffix}
+        self.characters = np.full((2, max(inside | last) + 2), -1, dtype=np.int64)
+        for row, known in enumerate((inside, last)):
+            self.characters[row, list(known)] = list(known.values())
+
+    def encode(self, words: set[str]) -> dict[str, bytes]:
+        """The words' ids as 32-bit integers."""
+        found: dict[str, bytes] = {}
         by_width: dict[int, list[str]] = {}
         for word in words:
             by_width.setdefault(1 << max(1, (len(word) - 1).bit_length()), []).append(word)
@@ -65,13 +72,21 @@ class WordEncoder:
         merges = (self.keys[found] == keys) & (left >= 0) & (right >= 0)
         return np.where(merges, self.order[found] * width + places, NONE)
 
-    def _merge_all(self, words: list[str], width: int) -> dict[str, list[int]]:
+    def _characters(self, words: list[str], width: int) -> np.ndarray:
+        """One row of character ids for each word. A character without an id of its own leaves no token."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.zeros(len(codes), dtype=np.int64)
+        ends[np.cumsum(lengths) - 1] = 1
+        ids = self.characters[ends, np.minimum(codes, self.characters.shape[1] - 1)]
+        rows = np.repeat(np.arange(len(words)), lengths)[ids >= 0]
+        counts = np.bincount(rows, minlength=len(words))
         symbols = np.full((len(words), width + 1), -1, dtype=np.int64)
-        for row, word in enumerate(words):
-            parts = [*word[:-1], word[-1] + self.suffix]
-            # A character without an id of its own leaves no token.
-            ids = [self.vocabulary[part] for part in parts if part in self.vocabulary]
-            symbols[row, : len(ids)] = ids
+        symbols[rows, np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]] = ids[ids >= 0]
+        return symbols
+
+    def _merge_all(self, words: list[str], width: int) -> dict[str, bytes]:
+        symbols = self._characters(words, width)
         places = np.arange(width)
         tree = np.full((len(words), 2 * width), NONE)
         tree[:, width:] = self._ranks(symbols[:, :-1], symbols[:, 1:], places, width)
@@ -97,8 +112,8 @@ class WordEncoder:
             self._update(tree, rows[~first], previous[~first], left[~first], width)
             rows = rows[tree[rows, 1] < NONE]
         kept = symbols >= 0
-        ends = np.cumsum(kept.sum(axis=1)).tolist()
-        ids = symbols[kept].tolist()
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        ids = symbols[kept].astype(np.int32).tobytes()
         return {word: ids[start:end] for word, start, end in zip(words, [0, *ends], ends, strict=False)}
 
     @staticmethod
@@ -121,10 +136,15 @@ class TextEncoder:
         definition = json.loads(file)
         rules = Tokenizer.from_str(file)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.special = {token["content"]: [token["id"]] for token in definition["added_tokens"]}
+        self.special = {token["content"]: np.int32(token["id"]).tobytes() for token in definition["added_tokens"]}
         self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.words = WordEncoder(definition)
         self.known = dict(self.special)
+        # Most stretches are ASCII letters alone. Where the rules only lower-case these, they needn't run for each.
+        self.plain = self._split(ascii_letters) == [ascii_letters.lower()]
+
+    def _split(self, stretch: str) -> list[str]:
+        return [word for word, _ in self.split(self.normalize(stretch))]
 
     def _stretches(self, text: str) -> list[str]:
         stretches = text.replace("\n", " ").split(" ")
@@ -137,10 +157,12 @@ class TextEncoder:
         if len(self.known) > MOST_KNOWN:
             self.known = dict(self.special)
         new = {part: None for own in rows for part in own if part not in self.known}
-        words = {part: [word for word, _ in self.split(self.normalize(part))] for part in new}
-        ids = self.words.encode({word for own in words.values() for word in own})
-        self.known |= {part: [i for word in own for i in ids[word]] for part, own in words.items()}
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), np.int32) for own in rows]
+        letters = {part: part.lower() for part in new if self.plain and part.isascii() and part.isalpha()}
+        words = {part: self._split(part) for part in new if part not in letters}
+        ids = self.words.encode({*letters.values(), *chain.from_iterable(words.values())})
+        self.known |= {part: ids[word] for part, word in letters.items()}
+        self.known |= {part: b"".join([ids[word] for word in own]) for part, own in words.items()}
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in rows]
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -156,15 +178,14 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = TextEncoder(file.value)
         for texts in batches:
-            found, held, size = [], [], 0
+            held, size = [], 0
             for one in texts:
                 held.append(one or "")
                 size += len(held[-1])
                 if size >= BLOCK_CHARS:
-                    found += encoder.encode(held)
+                    yield pd.Series(encoder.encode(held), dtype=object)
                     held, size = [], 0
-            found += encoder.encode(held)
-            yield pd.Series(found, dtype=object)
+            yield pd.Series(encoder.encode(held), dtype=object)
 
     return unpack(pack(docs).withColumn("ids", ids(field(text))), ids=F.col("ids"))
 
