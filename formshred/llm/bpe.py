@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from string import ascii_letters
@@ -29,7 +30,7 @@ NONE = np.int64(2**62)
 BLOCK_CHARS = 1 << 20
 # Leaves of all trees that are built at once, and stretches whose ids are remembered.
 MOST_LEAVES = 1 << 18
-MOST_KNOWN = 1 << 18
+MOST_KNOWN = 1 << 20
 
 
 class WordEncoder:
@@ -140,8 +141,12 @@ class TextEncoder:
         self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.words = WordEncoder(definition)
         self.known = dict(self.special)
-        # Most stretches are ASCII letters alone. Where the rules only lower-case these, they needn't run for each.
-        self.plain = self._split(ascii_letters) == [ascii_letters.lower()]
+        # Most stretches are ASCII letters, with a mark behind them or none. Where the rules only lower-case the
+        # letters and part them from the mark, they needn't run for each.
+        lower = ascii_letters.lower()
+        self.marks = {m: self.words.encode({m})[m] for m in ",." if self._split(ascii_letters + m) == [lower, m]}
+        if self._split(ascii_letters) == [lower]:
+            self.marks[""] = b""
 
     def _split(self, stretch: str) -> list[str]:
         return [word for word, _ in self.split(self.normalize(stretch))]
@@ -154,17 +159,30 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         rows = [self._stretches(text) for text in texts]
+        parts = set(chain.from_iterable(rows))
         if len(self.known) > MOST_KNOWN:
-            self.known = dict(self.special)
-        new = {part: None for own in rows for part in own if part not in self.known}
-        letters = {part: part.lower() for part in new if self.plain and part.isascii() and part.isalpha()}
-        words = {part: self._split(part) for part in new if part not in letters}
-        ids = self.words.encode({*letters.values(), *chain.from_iterable(words.values())})
-        self.known |= {part: ids[word] for part, word in letters.items()}
+            self.known = self.special | {part: self.known[part] for part in parts if part in self.known}
+        plain, words = [], {}
+        for part in [part for part in parts if part not in self.known]:
+            mark = part[-1:] if part[-1:] in self.marks else ""
+            letters = part[:-1] if mark else part
+            if mark in self.marks and letters.isascii() and letters.isalpha():
+                plain.append((part, letters.lower(), mark))
+            else:
+                words[part] = self._split(part)
+        self.known |= self.words.encode({word for _, word, _ in plain if word not in self.known})
+        self.known |= {part: self.known[word] + self.marks[mark] for part, word, mark in plain}
+        ids = self.words.encode(set(chain.from_iterable(words.values())))
         self.known |= {part: b"".join([ids[word] for word in own]) for part, own in words.items()}
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in rows]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(file: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, which keeps the stretches it remembers."""
+    return TextEncoder(file)
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of each text by a tokenizer file's text.
 
@@ -176,7 +194,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(file.value)
+        encoder = text_encoder(file.value)
         for texts in batches:
             held, size = [], 0
             for one in texts:

@@ -135,7 +135,7 @@ def test_bpe_matches_the_library(spark, docs, empty):
 
     file = bpe.read_tokenizer()
     library = Tokenizer.from_str(file)
-    texts = ["<|endoftext|>x <|startoftext|>", "a" * 5000, "It's ΣΑΣ İstanbul 12345 日本語 don't", "\x85 \x1c é", "\n"]
+    texts = ["<|endoftext|>x <|startoftext|>", "a" * 5000, "It's ΣΑΣ İstanbul 12345 日本語 don't", "\x85 \x1c é", "\n", "End. end, END., ... .end ,a\tb. Élan. \u0130."]
     more = spark.createDataFrame([(t,) for t in texts], "text string")
     for rows in (docs.select("text"), more):
         for row in bpe.decode(bpe.encode(rows, file), file).collect():
