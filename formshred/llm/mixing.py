@@ -165,11 +165,17 @@ def _draw(turn: Column) -> Column:
 
 
 def mixed_rows(drawn: DataFrame, shards: int) -> DataFrame:
-    """The mix itself: one row for each draw, each shard in its own partition and shuffled."""
+    """The mix itself: one row for each draw, shard after shard and each shard shuffled.
+
+    A shard fills several partitions in a row, cut at even places, so that the
+    session's number of shuffle partitions sets how much a task holds.
+    """
     kept = [F.col(f"`{name}`") for name in drawn.columns if name not in ("draws", "source_size", "target")]
     rows = drawn.select(F.explode("draws").alias("draw"), F.struct(*kept).alias("row"))
-    dealt = rows.repartition(shards, "draw.shard").sortWithinPartitions("draw.shard", "draw.place")
-    return dealt.select("row.*")
+    cuts = math.ceil(int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    cut = F.least(F.floor((F.col("draw.place") / F.lit(2.0**64) + 0.5) * cuts), F.lit(cuts - 1))
+    partition = (F.col("draw.shard") * cuts + cut).cast("int")
+    return rows.repartitionById(shards * cuts, partition).sortWithinPartitions("draw.place").select("row.*")
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -114,7 +115,11 @@ def test_mix_meets_targets_and_deals_every_block(docs, empty):
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
     drawn = mixing.draw_mix(sized, "size", "source", "doc_id")
     assert drawn.count() == len(ROWS) and drawn.filter("size(draws) > 2").count() == 0
-    assert mixing.mixed_rows(drawn, 4).count() == drawn.select(F.explode("draws")).count()
+    in_order = drawn.select("doc_id", F.explode("draws").alias("draw")).orderBy("draw.shard", "draw.place", "doc_id")
+    mixed = [row.doc_id for row in mixing.mixed_rows(drawn, 24).collect()]
+    assert Counter(mixed) == Counter(row.doc_id for row in in_order.collect())
+    once = {doc_id for doc_id, times in Counter(row.doc_id for row in docs.collect()).items() if times == 1}
+    assert [i for i in mixed if i in once] == [row.doc_id for row in in_order.collect() if row.doc_id in once]
     assert mixing.draw_mix(sized.limit(0), "size", "source", "doc_id").count() == 0
 
 
