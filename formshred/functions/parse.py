@@ -1,52 +1,36 @@
-"""The one Python step: parse form payloads into node arrays (Arrow UDF)."""
+"""The one Python step: parse form payloads into rows of nodes."""
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from formshred.functions import xmlwalk
 
 # Shipped by value so Python workers need not have this package installed.
 cloudpickle.register_pickle_by_value(xmlwalk)
 
-NODE_SCHEMA = T.StructType(
-    [
-        T.StructField("node_id", T.IntegerType()),
-        T.StructField("role", T.StringType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("field", T.StringType()),
-        T.StructField("record_type", T.StringType()),
-        T.StructField("record_id", T.StringType()),
-        T.StructField("parent_record_id", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("sibling_index", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-PARSED_SCHEMA = T.StructType(
-    [
-        T.StructField("error_message", T.StringType()),
-        T.StructField("doc_id", T.StringType()),
-        T.StructField("nodes", T.ArrayType(NODE_SCHEMA)),
-    ]
-)
-
 # Marked non-deterministic so that the optimizer never copies the call into
 # a filter and parses every document twice.
-_parse = F.arrow_udf(xmlwalk.shred_batch, PARSED_SCHEMA).asNondeterministic()
+_count = F.arrow_udf(xmlwalk.count_nodes, from_arrow_type(xmlwalk.COUNTS_TYPE)).asNondeterministic()
 
 
-def parse_document(payload: Column, key: Column) -> Column:
-    """``(binary, key) -> struct<error_message, doc_id, nodes array<node>>``.
+def parse_documents(payloads: DataFrame) -> DataFrame:
+    """One row per record or leaf of each payload, or one with an ``error_message``.
 
-    A null payload or one that fails to parse gives an error message, no
-    document id and no nodes; otherwise the document id and the nodes of
-    every record and leaf in document order. A record node carries its own
-    and its parent's record id; a leaf carries its owning record's id.
+    ``payloads`` has ``source_table``, ``source_record_key``, ``content_hash``
+    and ``payload_bytes``; all but the last are kept. A record node carries its
+    own and its parent's record id; a leaf carries its owning record's id. A
+    null payload or one that fails to parse gives no document id and no nodes.
     """
-    return _parse(payload, key.cast("string"))
+    needed = payloads.select(
+        F.col("source_table").cast("string"), F.col("source_record_key").cast("string"), "content_hash", "payload_bytes"
+    )
+    return needed.mapInArrow(xmlwalk.shred_batches, from_arrow_schema(xmlwalk.FLAT_SCHEMA))
+
+
+def document_counts(payload: Column, key: Column) -> Column:
+    """``(binary, key) -> struct<doc_id, record_count, attribute_count>``; a null id if it can't be parsed."""
+    return _count(payload, key.cast("string"))

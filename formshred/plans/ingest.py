@@ -37,9 +37,10 @@ def _outputs(sh: Shredded) -> dict[str, DataFrame]:
     }
 
 
-def _readable(spark: SparkSession, path: str, fmt: str, schema) -> bool:
+def _readable(spark: SparkSession, path: str, fmt: str) -> bool:
+    """Whether a table exists and its files tell their schema."""
     try:
-        spark.read.schema(schema).format(fmt).load(path)
+        spark.read.format(fmt).load(path)
         return True
     except AnalysisException:
         return False
@@ -48,14 +49,14 @@ def _readable(spark: SparkSession, path: str, fmt: str, schema) -> bool:
 def ensure_tables(spark: SparkSession, warehouse: str, fmt: str = "parquet") -> None:
     """Create any of the three shredded tables that does not exist yet, with its full schema.
 
-    An empty run therefore still leaves three tables; existing tables are
-    only looked up, not written.
+    A file without rows beside the partitions holds the schema, so a table
+    that no run has written rows to can be read like any other. Existing
+    tables are only looked up, not written.
     """
     for name in SHREDDED_TABLES:
         path = table_path(warehouse, name)
-        if not _readable(spark, path, fmt, STORED_SCHEMAS[name]):
-            empty = spark.createDataFrame([], STORED_SCHEMAS[name])
-            empty.write.format(fmt).mode("append").partitionBy(*PARTITION_COLUMNS).save(path)
+        if not _readable(spark, path, fmt):
+            spark.createDataFrame([], STORED_SCHEMAS[name]).write.format(fmt).mode("append").save(path)
 
 
 def write_run(
@@ -212,7 +213,6 @@ def snapshot_files(
     errors are appended to the error table.
     """
     spark = payloads.sparkSession
-    ensure_tables(spark, warehouse, fmt)
     sh = shred(payloads, run_id, ingest_ts).stage()
     for name, df in (("xml_record", sh.records()), ("xml_attribute", sh.attributes(with_run_id=True))):
         (
@@ -223,6 +223,7 @@ def snapshot_files(
             .save(table_path(warehouse, name))
         )
     write_run(sh, warehouse, fmt=fmt, tables=("xml_parse_error",))
+    ensure_tables(spark, warehouse, fmt)
     report = run_report(spark, warehouse, sh.run_id, tables=(source_table,), fmt=fmt)
     return report.select(
         F.col("source_rows").alias("files_read"),

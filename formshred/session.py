@@ -13,8 +13,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Parsed forms are far larger than their payloads; keep Arrow batches small.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     # Compress checkpointed stages (parsed forms repeat long paths).
     "spark.checkpoint.compress": "true",
     # Remove checkpoint files of intermediate stages once nothing refers to them.

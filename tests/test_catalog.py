@@ -28,9 +28,9 @@ def test_materialized_tables_equal_views(spark, sf001):
     counts = {r.view_name: r.rows for r in ct.materialize_reporting_views(spark, sf001, location).collect()}
     again = {r.view_name: r.rows for r in ct.materialize_reporting_views(spark, sf001, location).collect()}
     assert counts == again
-    for name, query in [("va_person", rp.va_person), ("person_role", rp.person_role)]:
+    for name in rp.REPORTING_SPECS:
         stored_rows = spark.read.parquet(f"{location}/{name}")
-        assert spark_rows(stored_rows) == spark_rows(query(spark, sf001))
+        assert spark_rows(stored_rows) == spark_rows(getattr(rp, name)(spark, sf001))
         assert counts[name] == stored_rows.count()
 
 

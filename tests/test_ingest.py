@@ -157,3 +157,9 @@ def test_batch_without_errors_still_has_an_error_table(spark):
     assert errors.count() == 0 and errors.columns == [
         "run_id", "source_table", "source_record_key", "error_message", "processed_utc"
     ]
+    path = f"{wh}/xml_parse_error.parquet"
+    assert sorted(spark.read.parquet(path).columns) == sorted(errors.columns)
+    bad = good.withColumn("payload_bytes", F.lit(b"<"))
+    ingest.ingest_payloads(bad, wh, "run-2", TS2)
+    found = spark.read.parquet(path)
+    assert sorted(found.columns) == sorted(errors.columns) and [r.run_id for r in found.collect()] == ["run-2"]

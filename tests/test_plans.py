@@ -47,10 +47,10 @@ def test_shred_parses_once_without_shuffle(spark):
         [("forms_va", i, f"k{i}", b"<StoredReport><CompoundRecord/></StoredReport>") for i in range(40)],
         "source_table string, export_seq long, source_record_key string, payload_bytes binary",
     ).repartition(4)
-    sh = shred(frame, "run", None, spread=False)
+    sh = shred(frame, "run", None)
     for df in (sh.records(), sh.attributes(), sh.errors(), sh.document_index()):
         text = plan_text(df)
-        assert operators(text, "ArrowEvalPython") == 1
+        assert operators(text, "ArrowEvalPython") + operators(text, "MapInArrow") == 1
         # The only exchange is the one the test frame brought with it.
         assert operators(text, "Exchange") == 1
 

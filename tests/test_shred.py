@@ -149,6 +149,9 @@ def test_default_namespace_gives_root_only(spark):
         "<StoredReport><Primitive>&ext;</Primitive></StoredReport>",
         "<a>" * 1001 + "</a>" * 1001,
         "<StoredReport>&nbsp;</StoredReport>",
+        '<?xml version="1.0"' + " " * 2000 + 'encoding="windows-1252"?><StoredReport/>',
+        '<!DOCTYPE r [<!ENTITY % e SYSTEM "file:///nonexistent/x"> %e;]><StoredReport/>',
+        '<!DOCTYPE r SYSTEM "r.dtd"><StoredReport a="&nbsp;"/>',
     ],
 )
 def test_bad_payloads_are_quarantined(spark, payload):
@@ -164,6 +167,23 @@ def test_depth_up_to_limit_parses(spark):
     assert sh.errors().count() == 0
 
 
+def test_named_dtd_and_own_entities_parse(spark):
+    doc = """<!DOCTYPE r SYSTEM "r.dtd" [<!ENTITY own "x">]><StoredReport a="&own;&amp;&#160;">
+    <Primitive field="&own;"><![CDATA[&nbsp;]]></Primitive><!-- &nbsp; --></StoredReport>"""
+    sh = one(spark, doc)
+    assert [(r.field, r.value) for r in sh.attributes().collect()] == [("x", "&nbsp;")]
+
+
+def test_paths_of_one_form_may_outgrow_an_arrow_batch(spark):
+    """147,000 leaves, 990 levels deep: their paths alone hold over two billion characters."""
+    batch_size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    form = "<CompoundRecord>" * 990 + "<Primitive/>" * 147_000 + "</CompoundRecord>" * 990
+    found = one(spark, form).flat().groupBy("role").agg(F.count("*").alias("n"), F.sum(F.length("path")).alias("chars"))
+    rows = {r.role: r for r in found.collect()}
+    assert rows["record"].n == 990 and rows["leaf"].n == 147_000 and rows["leaf"].chars > 2**31 - 1
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_size
+
+
 def test_null_payload_and_null_key(spark):
     sh = shred(payload_frame(spark, [("forms_va", None, None), ("forms_va", None, b"<StoredReport/>")]),
                "run-1", TS)
