@@ -2,8 +2,8 @@
 
 Counts of words and word pairs are rounded to powers of a base. A filter
 holds one entry for every level that an n-gram's count reaches, and probing
-level after level until one is missing gives the count back. The filter has a
-fixed size, so every worker can hold it however large the corpus is.
+level after level until one is missing gives the count back. The filter grows
+with its entries. Workers keep it on disk and read it in turns of bounded size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +23,16 @@ from formshred.session import shared_dir
 
 BASE = 1.5
 PROBES = 4
-SEGMENTS = 512
-# Word pairs seen once are left to the smoothing.
-LEAST_PAIRS = 2
+# About one in a hundred n-grams that were never added is found at this size.
+ENTRY_BITS = 10
+# Parts of the filter: as many for words as for pairs.
+SEGMENTS = 1024
+# A worker holds about this much of the filter at a time.
+TURN_BYTES = 64 << 20
 PAIR_WEIGHT = 0.3
-# Tokens counted together.
+# Tokens counted together, and tokens looked up together.
 CHUNK = 1 << 21
+LOOKED_UP = 1 << 20
 # Exact counts of at most this many frequent words are sent to every worker.
 FREQUENT = 1 << 18
 
@@ -36,7 +41,7 @@ GRAMS = "segment int, gram long, count long"
 
 
 class Model(NamedTuple):
-    filter_bits: np.ndarray  # packed bits, SEGMENTS equal parts
+    turns: tuple[Broadcast, ...]  # the filter's segments: where each starts, its number of bits, and all packed bits
     tokens: int
     words: int
 
@@ -128,73 +133,99 @@ def _counts_of(docs: DataFrame, text: str, pairs: bool) -> DataFrame:
 
 
 def _segment(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(55)).astype(np.int32)
+    """Even segments hold words, odd ones pairs."""
+    return ((grams >> np.uint64(55) << np.uint64(1)) | (grams & np.uint64(1))).astype(np.int32)
 
 
-def _positions(grams: np.ndarray, level: int, bits: int) -> np.ndarray:
+def _positions(grams: np.ndarray, level: int, bits: int | np.ndarray) -> np.ndarray:
     """The bits of one level's entries inside their segments, one row for each probe."""
     first = _mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
     step = (first >> np.uint64(32)) | np.uint64(1)
-    return np.stack([(first + np.uint64(i) * step) % np.uint64(bits) for i in range(PROBES)]).astype(np.int64)
+    bits = np.asarray(bits, dtype=np.uint64)
+    return np.stack([(first + np.uint64(i) * step) % bits for i in range(PROBES)]).astype(np.int64)
 
 
-def _levels(counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def _levels(counts: np.ndarray) -> np.ndarray:
     """How many levels a count reaches."""
-    least = np.where(pairs, LEAST_PAIRS, 1)
-    return 1 + np.floor(np.log(counts / least) / math.log(BASE) + 1e-9).astype(np.int64)
+    return 1 + np.floor(np.log(counts) / math.log(BASE) + 1e-9).astype(np.int64)
 
 
-def train(docs: DataFrame, text: str = "text", filter_bits: int = 1 << 28) -> tuple[Model, DataFrame]:
+def train(docs: DataFrame, text: str = "text", filter_bits: int = 0) -> tuple[Model, DataFrame]:
     """Count the documents' words and word pairs, and put them in a filter.
 
+    Word pairs seen once are left to the smoothing.
+
     Returns the model and the exact counts of words (``gram``, ``count``).
-    ``filter_bits`` (32 MB by default) is what each worker holds. About ten bits
-    for each kept n-gram keep false entries near one in a hundred; a filter
-    that is small for its corpus makes rare n-grams look seen.
+    Each segment of the filter has ``ENTRY_BITS`` for every entry, so that a
+    large corpus doesn't make rare n-grams look frequent. ``filter_bits`` is
+    the least size of the whole filter.
     """
     shared_dir(docs.sparkSession)
     words = _counts_of(docs, text, pairs=False).checkpoint()
-    pairs = _counts_of(docs, text, pairs=True).filter(F.col("count") >= LEAST_PAIRS)
-    bits = filter_bits // SEGMENTS
+    pairs = _counts_of(docs, text, pairs=True).filter("count > 1")
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            grams = batch.gram.to_numpy().view(np.uint64)
-            levels = _levels(batch["count"].to_numpy(), (grams & np.uint64(1)) == 1)
-            segments, places = np.unique(batch.segment, return_inverse=True)
-            filled = np.zeros((len(segments), bits), dtype=bool)
-            for level in range(1, levels.max(initial=0) + 1):
-                reached = levels >= level
-                filled[places[reached], _positions(grams[reached], level, bits)] = True
-            for segment, part in zip(segments.tolist(), np.packbits(filled, axis=1, bitorder="little"), strict=True):
-                parts[segment] = parts[segment] | part if segment in parts else part
-        for segment, part in parts.items():
-            yield pd.DataFrame({"segment": [segment], "bits": [part.tobytes()]})
-
-    # Each table is dealt by segment, so that the driver gets every segment once from either.
-    held = np.zeros((SEGMENTS, bits // 8), dtype=np.uint8)
-    for grams in (words, pairs):
-        for row in grams.mapInPandas(fill, "segment int, bits binary").collect():
-            held[row.segment] |= np.frombuffer(row.bits, dtype=np.uint8)
+        held = [(b.gram.to_numpy().view(np.uint64), _levels(b["count"].to_numpy()).astype(np.uint8)) for b in batches]
+        if not held:
+            return
+        grams, levels = (np.concatenate(part) for part in zip(*held, strict=True))
+        segments = _segment(grams)
+        order = np.argsort(segments, kind="stable")
+        found, starts = np.unique(segments[order], return_index=True)
+        for segment, rows in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
+            own, reached = grams[rows], levels[rows]
+            size = -(-max(filter_bits // SEGMENTS, ENTRY_BITS * int(reached.sum(dtype=np.int64))) // 8)
+            filled = np.zeros(8 * size, dtype=bool)
+            for level in range(1, reached.max(initial=0) + 1):
+                filled[_positions(own[reached >= level], level, 8 * size)] = True
+            yield pd.DataFrame({"segment": [segment], "bits": [np.packbits(filled, bitorder="little").tobytes()]})
+
+    # Each table is dealt by segment, so that one task sees all entries of a segment and can size it.
+    filled = [grams.mapInPandas(fill, "segment int, bits binary") for grams in (words, pairs)]
     total = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    return Model(held, *total), words
+    return Model(_turns(filled[0].union(filled[1]).checkpoint()), *total), words
+
+
+def _turns(filters: DataFrame) -> tuple[Broadcast, ...]:
+    """Send the filter to the workers, so many segments at a time that the driver never holds it whole."""
+    turns: dict[int, list[int]] = {}
+    before = 0
+    for segment, size in filters.select("segment", F.octet_length("bits")).collect():
+        turns.setdefault(before // TURN_BYTES, []).append(segment)
+        before += size
+    sent = []
+    for segments in turns.values():
+        rows = filters.filter(F.col("segment").isin(segments)).collect()
+        starts, bits = np.zeros(SEGMENTS, dtype=np.int64), np.zeros(SEGMENTS, dtype=np.int64)
+        own, sizes = [row.segment for row in rows], [len(row.bits) for row in rows]
+        starts[own], bits[own] = np.cumsum(sizes) - sizes, np.multiply(sizes, 8)
+        packed = np.frombuffer(b"".join(row.bits for row in rows), dtype=np.uint8)
+        sent.append(filters.sparkSession.sparkContext.broadcast((starts, bits, packed)))
+    return tuple(sent)
+
+
+def _read(turn: Broadcast, keep: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A turn's segments. ``Broadcast.value`` stays in memory, so only a filter of one turn is read by it."""
+    path = getattr(turn, "_path", None)
+    return turn.value if keep or path is None else turn.load_from_path(path)
 
 
 def _look_up(grams: np.ndarray, model: Model) -> np.ndarray:
     """The counts of distinct n-grams, as near as their levels tell; 0 for those not found."""
-    bits = model.filter_bits.shape[1] * 8
     reached = np.zeros(len(grams), dtype=np.int64)
-    rest, level = np.arange(len(grams)), 1
-    while len(rest):
-        segments, places = _segment(grams[rest]), _positions(grams[rest], level, bits)
-        there = ((model.filter_bits[segments, places >> 3] >> (places & 7)) & 1).all(axis=0)
-        rest = rest[there]
-        reached[rest] = level
-        level += 1
-    least = np.where((grams & np.uint64(1)) == 1, LEAST_PAIRS, 1)
+    segments = _segment(grams)
+    for turn in model.turns:
+        starts, bits, packed = _read(turn, keep=len(model.turns) == 1)
+        rest, level = np.flatnonzero(bits[segments]), 1
+        while len(rest):
+            own = segments[rest]
+            places = _positions(grams[rest], level, bits[own])
+            there = ((packed[starts[own] + (places >> 3)] >> (places & 7)) & 1).all(axis=0)
+            rest = rest[there]
+            reached[rest] = level
+            level += 1
     # A level spans counts from one power of the base to the next; a whole number near its middle stands for it.
-    middle = np.maximum(np.round(least * BASE ** (reached - 0.5)), np.ceil(least * BASE ** (reached - 1.0)))
+    middle = np.maximum(np.round(BASE ** (reached - 0.5)), np.ceil(BASE ** (reached - 1.0)))
     return np.where(reached > 0, middle, 0)
 
 
@@ -205,7 +236,7 @@ def _counts(grams: np.ndarray, model: Model) -> np.ndarray:
 
 def _log_probabilities(tokens: np.ndarray, model: Model) -> np.ndarray:
     """log10 of each token's probability after the one before it, smoothed by the word's own."""
-    counts = _counts(tokens, model)
+    counts = np.minimum(_counts(tokens, model), model.tokens)
     single = (counts + 1) / (model.tokens + model.words + 1)
     before = np.roll(counts, 1)
     follows = np.minimum(_counts(_pairs(tokens), model) / np.maximum(before, 1), 1)
@@ -217,15 +248,22 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     Every text ends with a token for its end, also null and empty texts.
     """
-    held = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def scores(held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        tokens, sizes = (np.concatenate(part) for part in zip(*held, strict=True))
+        found = _log_probabilities(tokens, model)
+        return pd.DataFrame({"score": np.add.reduceat(found, np.cumsum(sizes) - sizes), "n_tokens": sizes})
 
     @F.pandas_udf("score double, n_tokens long")
     def score(texts: pd.Series) -> pd.DataFrame:
-        hasher, rows = Hasher(), []
+        hasher, held, rows = Hasher(), [], []
         for block in _blocks(iter(texts)):
-            tokens, sizes = hasher.tokens(block)
-            found = _log_probabilities(tokens, Model(*held.value))
-            rows.append(pd.DataFrame({"score": np.add.reduceat(found, np.cumsum(sizes) - sizes), "n_tokens": sizes}))
+            held.append(hasher.tokens(block))
+            if sum(len(tokens) for tokens, _ in held) >= LOOKED_UP:
+                rows.append(scores(held))
+                held = []
+        if held:
+            rows.append(scores(held))
         return pd.concat(rows, ignore_index=True) if rows else pd.DataFrame({"score": [], "n_tokens": []})
 
     scored = pack(docs).withColumn("scored", score(field(text)))

@@ -187,6 +187,21 @@ def test_filter_returns_counts_near_the_true_ones(spark):
     assert (np.abs(np.log(found / exact["count"].to_numpy())) <= np.log(language_model.BASE) + 0.01).mean() > 0.98
 
 
+def test_filter_grows_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TURN_BYTES", 1 << 16)
+    # Invented words, each in one text only.
+    texts = spark.range(2000).select(
+        F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.hex(F.xxhash64("id", i)))).alias("text")
+    )
+    model, words = language_model.train(texts)
+    assert len(model.turns) > 1
+    found = language_model._look_up(words.toPandas().gram.to_numpy().view(np.uint64), model)
+    assert found.min() == 1 and (found <= 2).mean() > 0.98
+    unseen = np.random.default_rng(1).integers(0, 2**63, 20000, dtype=np.uint64)
+    assert (language_model._look_up(unseen, model) > 0).mean() < 0.03
+    assert language_model.score_texts(texts, model).filter("score < 0 and n_tokens = 101").count() == 2000
+
+
 def test_sketches(spark):
     texts = [("a b c d e f g h " * 3,), (LONG,), ("two words",), ("",), (None,), (" ".join(map(str, range(9000))),)]
     rows = spark.createDataFrame(texts, "text string").withColumn("s", fingerprints.sketch(F.col("text")))
