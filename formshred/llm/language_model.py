@@ -151,9 +151,7 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, text: str = "text", filter_bits: int = 0) -> tuple[Model, DataFrame]:
-    """Count the documents' words and word pairs, and put them in a filter.
-
-    Word pairs seen once are left to the smoothing.
+    """Count the documents' words and word pairs, and put them all in a filter.
 
     Returns the model and the exact counts of words (``gram``, ``count``).
     Each segment of the filter has ``ENTRY_BITS`` for every entry, so that a
@@ -162,7 +160,7 @@ def train(docs: DataFrame, text: str = "text", filter_bits: int = 0) -> tuple[Mo
     """
     shared_dir(docs.sparkSession)
     words = _counts_of(docs, text, pairs=False).checkpoint()
-    pairs = _counts_of(docs, text, pairs=True).filter("count > 1")
+    pairs = _counts_of(docs, text, pairs=True)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = [(b.gram.to_numpy().view(np.uint64), _levels(b["count"].to_numpy()).astype(np.uint8)) for b in batches]

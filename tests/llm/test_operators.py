@@ -202,6 +202,13 @@ def test_filter_grows_with_the_corpus(spark, monkeypatch):
     assert language_model.score_texts(texts, model).filter("score < 0 and n_tokens = 101").count() == 2000
 
 
+def test_pairs_seen_once_count(spark):
+    model, _ = language_model.train(spark.createDataFrame([("red fox",), ("blue hen",)], "text string"))
+    texts = spark.createDataFrame([("red fox",), ("red hen",)], "text string")
+    seen, unseen = [row.score for row in language_model.score_texts(texts, model).collect()]
+    assert seen > unseen + 0.1
+
+
 def test_sketches(spark):
     texts = [("a b c d e f g h " * 3,), (LONG,), ("two words",), ("",), (None,), (" ".join(map(str, range(9000))),)]
     rows = spark.createDataFrame(texts, "text string").withColumn("s", fingerprints.sketch(F.col("text")))
