@@ -3,7 +3,9 @@
 Every text keeps the hashes of its five-word shingles that lie below one
 fixed line, so a long text keeps many and a short one few. Two sketches can
 then be compared whatever the texts' lengths, and the sketch of several
-documents together is the union of their sketches.
+documents together is the union of their sketches. By default all hashes are
+kept: a text of a few shingles can only be found in a long one that keeps
+every hash.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ from pyspark.sql import functions as F
 from formshred.llm.rows import SPACE, SPACES, let
 
 WIDTH = 5
-SHARE = 1 / 8
+SHARE = 1.0
 
 
 def sketch(text: Column, share: float = SHARE) -> Column:
     """The sorted, distinct shingle hashes of a text that lie in the lowest ``share`` of all hashes.
 
     Words are split at ASCII white space. A text of fewer than five words is
-    one shingle. A text with words but no hash below the line keeps its
-    smallest hash. Null and empty texts give an empty array.
+    one shingle. Null and empty texts give an empty array. With a share below
+    1, so may texts of few shingles, which then can't be compared.
     """
     line = F.lit(-(2**63) + int(2**64 * share) - 1)
     words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES)), SPACE)
@@ -34,13 +36,7 @@ def sketch(text: Column, share: float = SHARE) -> Column:
             lambda first, i: F.xxhash64(first, *[F.get(h, i + k) for k in range(1, WIDTH)]),
         ),
     )
-    kept = let(
-        shingles,
-        lambda s: let(
-            F.filter(s, lambda x: x <= line),
-            lambda low: F.when((F.size(low) == 0) & (F.size(s) > 0), F.array(F.array_min(s))).otherwise(low),
-        ),
-    )
+    kept = F.filter(shingles, lambda x: x <= line) if share < 1 else shingles
     return F.sort_array(F.array_distinct(kept))
 
 
@@ -65,4 +61,4 @@ def containment(a: Column, b: Column) -> Column:
 
 def as_text(hashes: Column) -> Column:
     """A sketch as text: 16 hex digits for each hash."""
-    return F.array_join(F.transform(hashes, lambda x: F.lower(F.lpad(F.hex(x), 16, "0"))), "")
+    return F.lower(F.array_join(F.transform(hashes, lambda x: F.lpad(F.hex(x), 16, "0")), ""))

@@ -217,6 +217,23 @@ def test_sketches(spark):
     assert abs(len(found[5].s) / 8996 - fingerprints.SHARE) < 0.02
 
 
+def test_sketches_find_short_texts_in_long_ones(spark):
+    rng = random.Random(5)
+    words = [str(rng.randrange(500)) for _ in range(3000)]
+    # Made-up texts: parts of the long one, half of them with a foreign second half.
+    parts = [words[i : i + n] for n in (3, 5, 8, 12, 30) for i in range(0, 2000, 100)]
+    parts = [part if i % 2 else part[: len(part) // 2 + 1] + ["x"] * (len(part) // 2) for i, part in enumerate(parts)]
+
+    def shingles(text):
+        return {tuple(text[i : i + 5]) for i in range(max(1, len(text) - 4))}
+
+    exact = [len(shingles(part) & shingles(words)) / len(shingles(part)) for part in parts]
+    rows = spark.createDataFrame([(" ".join(part), " ".join(words)) for part in parts], "short string, long string")
+    sketches = [fingerprints.sketch(F.col(name)) for name in rows.columns]
+    found = [row[0] for row in rows.select(fingerprints.containment(*sketches)).collect()]
+    assert found == pytest.approx(exact) and 1 in found
+
+
 def test_license_scan_resolves_overlaps(spark, docs, empty):
     # Invented notices.
     text = "Licensed under the Apache License, Version 2.0. GNU General Public License v3; all rights\nreserved"
