@@ -91,7 +91,8 @@ def draw_mix(docs: DataFrame, size: str, source: str, key: str, mix: Mix = Mix()
         length.alias("size"),
         F.xxhash64(F.lit(mix.seed), field(key), length).alias("place"),
     )
-    places = placed.select("source", "size", "place")
+    shared_dir(spark)
+    places = placed.select("source", "size", "place").checkpoint()
     plan = spark.createDataFrame(_plan(places, mix), PLAN).withColumnRenamed("source", "of_source")
     joined = placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of_source")), "left")
     draws = F.filter(F.transform(F.sequence(F.lit(0), F.col("rounds")), _draw), lambda draw: draw.isNotNull())
@@ -179,9 +180,16 @@ def mixed_rows(drawn: DataFrame, shards: int) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:
-    """For each document, how many of its words the mix takes, and its source's size and target in words."""
-    shared_dir(spark)
-    documents = read_documents(spark, base).select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    drawn = draw_mix(documents.checkpoint(), "size", "source", "doc_id")
-    taken = F.col("size") * F.size("draws")
-    return drawn.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "draws")
+    """For each document, how many words of it the mix holds, and its source's size and target in words."""
+    mix = Mix()
+    documents = read_documents(spark, base).withColumn("size", word_count(F.col("text")))
+    drawn = draw_mix(documents, "size", "source", "doc_id", mix)
+    # Rows that agree in these columns are drawn alike.
+    own = F.struct("doc_id", "source", "size").alias("own")
+    # A sum of doubles may depend on the order of rows, so Spark keeps the shards shuffled for it.
+    words = F.sum(word_count(F.col("text")).cast("double")).alias("words")
+    mixed = mixed_rows(drawn, mix.shards).select(own, "text").groupBy("own").agg(words)
+    rows = drawn.select(own, "source_size", "target", "draws").groupBy("own", "source_size", "target", "draws").count()
+    taken = F.coalesce(F.col("words") / F.col("count"), F.lit(0)).cast("long").alias("taken")
+    found = F.struct("own.doc_id", "own.size", "source_size", "target", taken, "own.source", "draws")
+    return rows.join(mixed, "own", "left").select(F.inline(F.array_repeat(found, F.col("count").cast("int"))))

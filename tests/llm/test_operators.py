@@ -123,6 +123,15 @@ def test_mix_meets_targets_and_deals_every_block(docs, empty):
     assert mixing.draw_mix(sized.limit(0), "size", "source", "doc_id").count() == 0
 
 
+def test_taken_words_are_those_of_the_mix(spark, sf001, monkeypatch):
+    found = mixing.mix_documents(spark, sf001).collect()
+    assert len(found) == spark.read.parquet(os.path.join(sf001, "documents.parquet")).count()
+    assert all(row.taken == row.size * len(row.draws) for row in found) and any(row.taken for row in found)
+    whole = mixing.mixed_rows
+    monkeypatch.setattr(mixing, "mixed_rows", lambda drawn, shards: whole(drawn, shards).limit(0))
+    assert mixing.mix_documents(spark, sf001).filter("taken > 0").count() == 0
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark, docs):
     rows = spark.range(5000).select("id", F.xxhash64("id").alias("key"), (F.col("id") % 97).alias("size"))
     found = sharding.shard_rows(rows, "key", "size", 7).toPandas()
