@@ -75,7 +75,7 @@ def shard_rows(
     placed = pack(docs).select(
         "row", F.coalesce(field(key), F.lit(-(2**63))).alias("key"), F.coalesce(field(size), F.lit(0)).alias("size")
     )
-    splitters = find_splitters(placed.select("key", "size"), "key", "size", shards, tolerance)
+    splitters = find_splitters(placed.select("key", "size").checkpoint(), "key", "size", shards, tolerance)
     # A splitter of 2**63 stands after the last key.
     edges = F.array(*[F.lit(s) for s in splitters if s < 2**63]).cast("array<long>")
     sharded = placed.withColumn("shard", F.size(F.filter(edges, lambda edge: edge <= F.col("key"))))
@@ -98,17 +98,12 @@ def shard_rows(
 def shard_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes; equal texts lie side by side."""
     text = F.coalesce("text", F.lit(""))
-    documents = read_documents(spark, base).select(
+    size = (F.octet_length(text) + 8).cast("long")
+    documents = read_documents(spark, base).withColumns({"size": size, "key": group_key(text, F.col("doc_id"))})
+    return shard_rows(documents, "key", "size").select(
         "doc_id",
-        (F.octet_length(text) + 8).cast("long").alias("size"),
+        size.alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        group_key(text, F.col("doc_id")).alias("key"),
-    )
-    shared_dir(spark)
-    return shard_rows(documents.checkpoint(), "key", "size").select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

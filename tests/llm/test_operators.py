@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -132,6 +133,13 @@ def test_taken_words_are_those_of_the_mix(spark, sf001, monkeypatch):
     assert mixing.mix_documents(spark, sf001).filter("taken > 0").count() == 0
 
 
+def test_whole_documents_reach_their_shards(spark, sf001, monkeypatch):
+    whole = sharding.shard_rows
+    monkeypatch.setattr(sharding, "shard_rows", lambda *given: whole(*given).withColumn("text", F.lit("moved")))
+    found = sharding.shard_documents(spark, sf001).select("size", "text_crc32").distinct().collect()
+    assert [tuple(row) for row in found] == [(13, zlib.crc32(b"moved"))]
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark, docs):
     rows = spark.range(5000).select("id", F.xxhash64("id").alias("key"), (F.col("id") % 97).alias("size"))
     found = sharding.shard_rows(rows, "key", "size", 7).toPandas()
