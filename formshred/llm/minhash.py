@@ -25,15 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshred.llm.components import connected_components
-from formshred.llm.rows import join_groups, read_documents
+from formshred.llm.rows import BITMAP_BITS, bit_is_set, join_groups, read_documents
 from formshred.session import shared_dir
 
 WIDTH = 2
 # Least similarity in hundredths: shared shingles of all shingles of both documents.
 LEAST = 80
-COORDINATES = 64
+COORDINATES = 32
 # Members of a list that all others of the list are compared with first.
-PIVOTS = 3
+PIVOTS = 2
+# Bits of the filter that keeps documents without candidates out of a shuffle: 16 MB.
+FILTER_BITS = 1 << 27
 
 _RANDOM = np.random.default_rng(12)
 # Each coordinate is the least of the shingles' hashes after a multiplication and an addition of its own.
@@ -136,7 +138,7 @@ def rare_postings(sets: DataFrame, least: int) -> DataFrame:
         "lists", F.slice("lists", F.lit(1), F.size("lists") - (needed - 1))
     )
     own = F.struct("node", "n_shingles", "marks").alias("set")
-    return rare.join(sets, "node").select("own", own, F.explode("lists.token").alias("token"))
+    return rare.join(sets, "node").select(own, F.explode("lists.token").alias("token"))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -164,13 +166,31 @@ def open_pairs(postings: DataFrame, roots: DataFrame, least: int) -> DataFrame:
     return _pairs(one.join(other, met))
 
 
-def confirmed(pairs: DataFrame, shingles: DataFrame, least: int) -> DataFrame:
+def shingles_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``shingles`` of the nodes, from the text of one document each.
+
+    A filter of bounded size, with a bit for each wanted document, keeps most
+    others out of the shuffle.
+    """
+    wanted = nodes.join(sets.select("node", "own"), "node").checkpoint()
+    bit = F.pmod("own", F.lit(FILTER_BITS))
+    place = {"block": F.floor(bit / BITMAP_BITS), "bit": F.pmod("own", F.lit(BITMAP_BITS))}
+    bits = wanted.withColumns(place).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    near = texts.withColumns(place).join(F.broadcast(bits), "block").filter(bit_is_set("bits", "bit"))
+    found = near.select("own", "text").join(wanted, "own").dropDuplicates(["own", "node"])
+    return found.select("node", _shingles(width)("text").alias("shingles"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
     """The pairs whose full sets reach the least similarity."""
+    pairs = pairs.checkpoint()
+    shingles = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, texts, width).checkpoint()
     met = join_groups(pairs, shingles.toDF("a", "one"), "a")
     met = join_groups(met, shingles.toDF("b", "other"), "b")
     common = F.size(F.array_intersect("one", "other")).cast("long")
     # shared / (one + other - shared) >= least / 100
-    return met.filter(common * (100 + least) >= (F.size("one") + F.size("other")).cast("long") * least).select("a", "b")
+    alike = common * (100 + least) >= (F.size("one") + F.size("other")).cast("long") * least
+    return met.filter(alike).select("a", "b").checkpoint()
 
 
 def near_copy_groups(
@@ -186,22 +206,16 @@ def near_copy_groups(
     shingles and are linked with nothing. Repeated rows stay and are linked.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(order).alias("id"), F.col(text).alias("text"))
-    own = F.xxhash64("id", "text").alias("own")
-    profiles = texts.select("id", own, _profile(width)("text").alias("set")).select("id", "own", "set.*").checkpoint()
+    texts = docs.select(F.col(order).alias("id"), F.col(text).alias("text")).withColumn("own", F.xxhash64("id", "text"))
+    profiles = texts.select("id", "own", _profile(width)("text").alias("set")).select("id", "own", "set.*").checkpoint()
     parts = [F.first(name).alias(name) for name in ("n_shingles", "coordinates", "marks")]
     sets = profiles.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.min("own").alias("own"), *parts)
     sets = sets.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
     postings = rare_postings(sets, least).checkpoint()
-    held = postings.select("own", F.col("set.node").alias("node")).distinct()
-    read = texts.select(own, "text").join(held, "own").dropDuplicates(["own", "node"])
-    shingles = read.select("node", _shingles(width)("text").alias("shingles")).checkpoint()
-    postings = postings.select("token", "set")
-
-    links = confirmed(pivot_pairs(postings, least), shingles, least).checkpoint()
+    links = confirmed(pivot_pairs(postings, least), sets, texts, width, least)
     roots = connected_components(links)
-    more = confirmed(open_pairs(postings, roots, least), shingles, least).checkpoint()
+    more = confirmed(open_pairs(postings, roots, least), sets, texts, width, least)
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 

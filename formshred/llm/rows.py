@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # ASCII white space, as a regular expression and as the characters themselves.
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
+# Bits of one bitmap of Spark's bitmap functions.
+BITMAP_BITS = 32768
 
 
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -48,3 +50,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     """
     tag = F.crc32(F.col(key).cast("string").cast("binary"))
     return rows.withColumn("_tag", tag).join(groups.withColumn("_tag", tag), [key, "_tag"], how).drop("_tag")
+
+
+def bit_is_set(bits: str, position: str) -> Column:
+    """Whether a bitmap has the bit at a position."""
+    byte = F.substring(F.col(bits), F.shiftright(position, 3).cast("int") + 1, F.lit(1))
+    value = F.conv(F.hex(byte), 16, 10).cast("int")
+    return F.getbit(value, F.col(position).bitwiseAND(7).cast("int")) == 1
