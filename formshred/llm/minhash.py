@@ -6,8 +6,8 @@ there. Sets that share a large part of their shingles collide in many lists:
 
 * Lists are ranked from rare to common. Two sets with enough collisions meet
   in one of the rarest lists of both, so the common lists are skipped.
-* The sets of a list are first compared with a few of its members. That joins
-  large groups of near copies without all of their pairs.
+* The sets of a list are first compared with a few of its members, in several
+  rounds. That joins large groups of near copies without all of their pairs.
 * Then sets of a list that are not joined yet are compared with each other.
 
 Collisions are counted on the signatures, and what reaches the threshold is
@@ -32,8 +32,9 @@ WIDTH = 2
 # Least similarity in hundredths: shared shingles of all shingles of both documents.
 LEAST = 80
 COORDINATES = 32
-# Members of a list that all others of the list are compared with first.
+# Members of a list that all others of the list are compared with in a round, and rounds.
 PIVOTS = 2
+ROUNDS = 3
 # Bits of the filter that keeps documents without candidates out of a shuffle: 16 MB.
 FILTER_BITS = 1 << 27
 
@@ -112,11 +113,18 @@ def collisions(one: Column, other: Column) -> Column:
     return F.lit(COORDINATES) - differing
 
 
-def _alike(one: str, other: str, least: int) -> Column:
-    """Whether two sets may reach the least similarity, by their sizes and signatures."""
-    sizes = [F.col(f"{side}.n_shingles") for side in (one, other)]
+def _may_link(least: int) -> Column:
+    """Whether ``one`` and ``other`` aren't joined yet and may be alike, by their sizes and signatures."""
+    sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
     near = F.least(*sizes) * 100 >= F.greatest(*sizes) * least
-    return near & (collisions(F.col(f"{one}.marks"), F.col(f"{other}.marks")) >= least_collisions(least))
+    counted = collisions(F.col("one.marks"), F.col("other.marks"))
+    return (F.col("one.root") != F.col("other.root")) & near & (counted >= least_collisions(least))
+
+
+def _alike(one: Column, other: Column, least: int) -> Column:
+    """Whether two full sets reach the least similarity: shared / (one + other - shared) >= least / 100."""
+    shared = F.size(F.array_intersect(one, other)).cast("long")
+    return shared * (100 + least) >= (F.size(one) + F.size(other)).cast("long") * least
 
 
 def rare_postings(sets: DataFrame, least: int) -> DataFrame:
@@ -137,33 +145,41 @@ def rare_postings(sets: DataFrame, least: int) -> DataFrame:
     rare = lists.filter(F.size("lists") >= needed).withColumn(
         "lists", F.slice("lists", F.lit(1), F.size("lists") - (needed - 1))
     )
-    own = F.struct("node", "n_shingles", "marks").alias("set")
+    own = F.struct("node", F.col("node").alias("root"), "n_shingles", "marks", F.col("lists.token").alias("tokens")).alias("set")
     return rare.join(sets, "node").select(own, F.explode("lists.token").alias("token"))
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    nodes = F.col("one.node"), F.col("other.node")
-    return rows.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
-
-
-def pivot_pairs(postings: DataFrame, least: int) -> DataFrame:
-    """Pairs with enough collisions between the sets of each list and a few of its members."""
-    order = [F.min(F.struct(F.xxhash64("set.node", F.lit(i)), "set")).getField("set") for i in range(PIVOTS)]
+def pivot_pairs(postings: DataFrame, least: int, turn: int) -> DataFrame:
+    """Pairs with enough collisions between the sets of each list and a few members, others in each turn."""
+    seeds = range(turn * PIVOTS, (turn + 1) * PIVOTS)
+    order = [F.min(F.struct(F.xxhash64("set.node", F.lit(i)), "set")).getField("set") for i in seeds]
     pivots = postings.groupBy("token").agg(F.array_distinct(F.array(*order)).alias("pivots"))
     met = join_groups(postings, pivots, "token").select(F.col("set").alias("one"), F.explode("pivots").alias("other"))
-    return _pairs(met.filter((F.col("one.node") != F.col("other.node")) & _alike("one", "other", least)))
+    nodes = F.col("one.node"), F.col("other.node")
+    return met.filter(_may_link(least)).select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
 
 
-def open_pairs(postings: DataFrame, roots: DataFrame, least: int) -> DataFrame:
-    """Pairs with enough collisions between the sets of each list that aren't joined yet."""
+def open_postings(postings: DataFrame, roots: DataFrame, least: int) -> DataFrame:
+    """The postings of sets that may have a partner in their list to which they aren't joined."""
     rooted = join_groups(postings.withColumn("node", F.col("set.node")), roots, "node", "left")
-    rooted = rooted.select("token", "set", F.coalesce("root", "node").alias("root"))
+    root = F.coalesce("root", "node")
+    rooted = rooted.select("token", F.col("set").withField("root", root).alias("set"), root.alias("root"))
     mixed = rooted.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-    lists = join_groups(rooted, mixed.select("token"), "token").checkpoint()
-    one = lists.select(F.col("token"), F.col("set").alias("one"), F.col("root").alias("one_root"))
-    other = lists.select(F.col("token").alias("same"), F.col("set").alias("other"), F.col("root").alias("other_root"))
-    met = (F.col("token") == F.col("same")) & (F.col("one_root") < F.col("other_root")) & _alike("one", "other", least)
-    return _pairs(one.join(other, met))
+    lists = join_groups(rooted.select("token", "set"), mixed.select("token"), "token").checkpoint()
+    one, other = lists.toDF("token", "one"), lists.toDF("same", "other")
+    met = one.join(other, (F.col("token") == F.col("same")) & _may_link(least), "left_semi")
+    return met.withColumnRenamed("one", "set").checkpoint()
+
+
+def open_links(postings: DataFrame, shingles: DataFrame, least: int) -> DataFrame:
+    """Links between all sets of each list that aren't joined. A pair is looked at in its rarest common list."""
+    full = join_groups(postings.withColumn("node", F.col("set.node")), shingles, "node")
+    one = full.select("token", F.col("set").alias("one"), F.col("shingles").alias("own"))
+    other = full.select(F.col("token").alias("same"), F.col("set").alias("other"), F.col("shingles").alias("others"))
+    rarest = F.get(F.array_intersect("one.tokens", "other.tokens"), F.lit(0)) == F.col("token")
+    ordered = (F.col("token") == F.col("same")) & (F.col("one.root") < F.col("other.root"))
+    met = one.join(other, ordered & _may_link(least) & rarest & _alike(F.col("own"), F.col("others"), least))
+    return met.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
 
 
 def shingles_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -178,19 +194,16 @@ def shingles_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, width: int)
     bits = wanted.withColumns(place).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
     near = texts.withColumns(place).join(F.broadcast(bits), "block").filter(bit_is_set("bits", "bit"))
     found = near.select("own", "text").join(wanted, "own").dropDuplicates(["own", "node"])
-    return found.select("node", _shingles(width)("text").alias("shingles"))
+    return found.select("node", _shingles(width)("text").alias("shingles")).checkpoint()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
     """The pairs whose full sets reach the least similarity."""
     pairs = pairs.checkpoint()
-    shingles = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, texts, width).checkpoint()
+    shingles = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, texts, width)
     met = join_groups(pairs, shingles.toDF("a", "one"), "a")
     met = join_groups(met, shingles.toDF("b", "other"), "b")
-    common = F.size(F.array_intersect("one", "other")).cast("long")
-    # shared / (one + other - shared) >= least / 100
-    alike = common * (100 + least) >= (F.size("one") + F.size("other")).cast("long") * least
-    return met.filter(alike).select("a", "b").checkpoint()
+    return met.filter(_alike(F.col("one"), F.col("other"), least)).select("a", "b").checkpoint()
 
 
 def near_copy_groups(
@@ -213,11 +226,18 @@ def near_copy_groups(
     sets = sets.withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
     postings = rare_postings(sets, least).checkpoint()
-    links = confirmed(pivot_pairs(postings, least), sets, texts, width, least)
+    links = confirmed(pivot_pairs(postings, least, 0), sets, texts, width, least)
     roots = connected_components(links)
-    more = confirmed(open_pairs(postings, roots, least), sets, texts, width, least)
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    left = open_postings(postings, roots, least)
+    for turn in range(1, ROUNDS):
+        if left.isEmpty():
+            break
+        links = links.union(confirmed(pivot_pairs(left, least, turn), sets, texts, width, least))
+        roots = connected_components(links)
+        left = open_postings(left, roots, least)
+    if not left.isEmpty():
+        shingles = shingles_of(left.select("set.node").distinct(), sets, texts, width)
+        roots = connected_components(links.union(open_links(left, shingles, least).checkpoint()))
 
     rooted = sets.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
