@@ -149,24 +149,22 @@ def empty_index(spark: SparkSession) -> LineIndex:
 def add_documents(index: LineIndex, docs: DataFrame, text: str = "text", order: str = "doc_id") -> LineIndex:
     """The index with the documents' lines."""
     new = docs.select(F.explode(_long_lines(F.col(text))).alias("line"), _id(F.col(order)).alias("doc_id"))
-    return _moved(index, index.references.unionByName(new), new)
+    return _moved(index, index.references.unionByName(new))
 
 
 def remove_documents(index: LineIndex, docs: DataFrame, order: str = "doc_id") -> LineIndex:
     """The index as if the documents with these ids had never been added."""
     gone = docs.select(_id(F.col(order)).alias("doc_id")).distinct()
-    return _moved(
-        index, index.references.join(gone, "doc_id", "left_anti"), index.references.join(gone, "doc_id", "left_semi")
-    )
+    return _moved(index, index.references.join(gone, "doc_id", "left_anti"))
 
 
-def _moved(index: LineIndex, references: DataFrame, touched: DataFrame) -> LineIndex:
+def _moved(index: LineIndex, references: DataFrame) -> LineIndex:
     """Store the new references, and update the filters by the lines that became shared or ceased to be."""
     shared_dir(references.sparkSession)
     references = references.select("line", "doc_id").checkpoint()
-    lines = touched.select("line").distinct()
-    before = shared_lines(index.references.join(lines, "line", "left_semi")).select("line", F.lit(-1).alias("sign"))
-    after = shared_lines(references.join(lines, "line", "left_semi")).select("line", F.lit(1).alias("sign"))
+    # Lines whose shared state stays the same cancel out, so untouched lines need no filter of their own.
+    before = shared_lines(index.references).select("line", F.lit(-1).alias("sign"))
+    after = shared_lines(references).select("line", F.lit(1).alias("sign"))
     changes = before.union(after).groupBy("line").agg(F.sum("sign").alias("sign")).filter("sign <> 0")
     keyed = changes.select(_shard("line").alias("shard"), _hash("line").alias("key"), "sign")
 
@@ -227,8 +225,7 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, text: str = "text", ord
     own = F.xxhash64(field(order), field(text))
     rows = pack(docs).withColumn("own", own)
     # The text ends here: rows of single lines carry no column that still needs it.
-    keyed = rows.select("own", _id(field(order)).alias("doc_id"), _long_lines(field(text)).alias("lines"))
-    lines = keyed.select("own", "doc_id", F.explode("lines").alias("line"))
+    lines = rows.select("own", _id(field(order)).alias("doc_id"), F.explode(_long_lines(field(text))).alias("line"))
     shared = shared_lines(index.references).select("line", "first")
     later = join_groups(_probed(lines, index.filters), shared, "line").filter("first < doc_id")
     dropped = later.groupBy("own").agg(F.collect_set("line").alias("dropped"))
