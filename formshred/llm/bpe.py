@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from string import ascii_letters
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -177,10 +178,16 @@ class TextEncoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in rows]
 
 
-@lru_cache(maxsize=1)
 def text_encoder(file: str) -> TextEncoder:
-    """One encoder for all tasks of a Python worker, which keeps the stretches it remembers."""
-    return TextEncoder(file)
+    """One encoder for all tasks of a Python worker, which keeps the stretches it remembers.
+
+    This function is shipped by value, so its globals last for one task only;
+    a registered module lasts as long as the worker.
+    """
+    held = vars(sys.modules.setdefault("formshred_encoder", ModuleType("formshred_encoder")))
+    if held.get("file") != file:
+        held.update(file=file, encoder=TextEncoder(file))
+    return held["encoder"]
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
