@@ -1,14 +1,13 @@
 """Catalog publication, materialised reporting tables and the merged incident table.
 
-* :func:`publish_views` registers the stored tables in the catalog and
-  publishes the validation and reporting views over them by name, so views
-  always read the current stored rows.
+* :func:`publish_views` publishes the validation and reporting views over the
+  stored tables, whose files are looked up at each read, so views always read
+  the current stored rows.
 * :func:`materialize_reporting_views` stores each reporting view as a
   Parquet table and registers it, for readers that should not recompute
   the joins.
 * :func:`refresh_incident_table` keeps an incident table current by
-  merging runs, in run order, into hash-bucketed partitions, rewriting only
-  the buckets the runs touch.
+  appending the incidents of new runs, which readers fold to one row each.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 from formshred.operators.pivot import EntitySpec, entity_pivot, pivot_sql
 from formshred.plans import reporting as rp
 from formshred.plans import validation as vd
+from formshred.plans.ingest import complete_runs
 from formshred.schemas import TABLE_SCHEMAS
 from formshred.session import scratch_dir, shared_dir
 from formshred.sources import stored
-from formshred.sources.tables import table_path
+from formshred.sources.tables import CATALOG, catalog_name, table_path
 
 STORE_SCHEMA = "formshred_store"
 VALIDATION_SCHEMA = "formshred_validation"
@@ -30,31 +30,25 @@ REPORTING_SCHEMA = "formshred_reporting"
 STORED_TABLES = ("xml_record", "xml_attribute", "xml_parse_error", "known_structure")
 
 
-def _ddl_columns(name: str) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
-
-
 def _create_schema(spark: SparkSession, schema: str) -> None:
     location = f"{shared_dir(spark)}/catalog/{schema}.db"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
 
 
-def register_stored_tables(spark: SparkSession, base: str, schema: str = STORE_SCHEMA) -> dict[str, str]:
-    """Register the shredded tables under ``base`` as external catalog tables.
+def register_stored_tables(spark: SparkSession, base: str, schema: str = STORE_SCHEMA, fmt: str = "parquet") -> dict[str, str]:
+    """Name the shredded tables under ``base`` in the catalog, and return the qualified names.
 
-    Existing definitions are replaced (dropping an external table keeps its
-    files). Returns the qualified name of each table.
+    A folder's tables become views over their files, so that rows which a
+    later run adds show up without a refresh.
     """
+    if base.startswith(CATALOG):
+        return {name: catalog_name(base, name) for name in STORED_TABLES}
     _create_schema(spark, schema)
     names = {}
     for name in STORED_TABLES:
-        qualified = f"`{schema}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(
-            f"CREATE TABLE {qualified} ({_ddl_columns(name)}) USING parquet "
-            f"LOCATION '{table_path(base, name)}'"
-        )
-        names[name] = qualified
+        names[name] = f"`{schema}`.`{name}`"
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in TABLE_SCHEMAS[name].fields)
+        spark.sql(f"CREATE OR REPLACE VIEW {names[name]} AS SELECT {columns} FROM {fmt}.`{table_path(base, name)}`")
     return names
 
 
@@ -64,13 +58,14 @@ def publish_views(
     store_schema: str = STORE_SCHEMA,
     validation_schema: str = VALIDATION_SCHEMA,
     reporting_schema: str = REPORTING_SCHEMA,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Publish the five validation and seven reporting views over the stored tables.
 
     Views are created or replaced, so publishing twice changes nothing.
     Returns one row per view: schema_kind, view_name, column_count.
     """
-    tables = register_stored_tables(spark, base, store_schema)
+    tables = register_stored_tables(spark, base, store_schema, fmt)
     _create_schema(spark, validation_schema)
     _create_schema(spark, reporting_schema)
     published = []
@@ -124,8 +119,7 @@ def materialize_reporting_views(
 
 INCIDENT_COLUMNS = ("incident_date", "storm_urn", "force", "ingest_ts")
 INCIDENT_TABLE_SCHEMA = (
-    "source_table string, incident_id string, incident_date string, storm_urn string, "
-    "force string, ingest_ts timestamp, bucket int"
+    "source_table string, incident_id string, incident_date string, storm_urn string, force string, ingest_ts timestamp"
 )
 
 
@@ -152,98 +146,38 @@ def run_incidents(spark: SparkSession, records: DataFrame, attributes: DataFrame
     return entity_pivot(spark, _run_incident_spec(), records, attributes)
 
 
-def merge_greatest(stored_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Rows keyed by (source_table, incident_id); per column the greatest non-null value."""
-    key = ["source_table", "incident_id"]
-    both = stored_rows.select(*key, *INCIDENT_COLUMNS).unionByName(new_rows.select(*key, *INCIDENT_COLUMNS))
-    return both.groupBy(*key).agg(*[F.max(c).alias(c) for c in INCIDENT_COLUMNS])
-
+def stored_incidents(spark: SparkSession, table: str) -> DataFrame:
+    """The incident table at ``table``: one row per incident, each column the greatest that any run gave it."""
+    rows = spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(f"{table}/increments")
+    return rows.groupBy("source_table", "incident_id").agg(*[F.max(c).alias(c) for c in INCIDENT_COLUMNS])
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("source_table", "incident_id"), F.lit(buckets)).cast("int")
 
+def refresh_incident_table(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Add the incidents of runs that the table at ``table`` doesn't hold yet, and return the table.
 
-def refresh_incident_table(
-    spark: SparkSession,
-    base: str,
-    table: str | None = None,
-    buckets: int = 64,
-    runs_per_merge: int | None = None,
-) -> DataFrame:
-    """Merge each stored run's incidents into the table at ``table``, in run order.
-
-    Runs are taken in order of their earliest record ingest time and merged
-    ``runs_per_merge`` at a time (default: every pending run in one merge;
-    1 merges strictly run by run). A merge rewrites only the hash buckets its
-    incidents fall in, then logs its runs beside the table, so an
-    interrupted refresh resumes with the runs not yet logged. Merging a run
-    again changes nothing: values only ever grow to the greatest, so merging
-    runs together gives the same table as merging them one by one.
+    Only the new runs' records and the leaves of their ingest times are read.
+    Their incidents are appended, and then the runs are logged beside them. An
+    interrupted refresh starts again with the runs not logged; rows that it
+    left change nothing, because readers take the greatest value of each
+    column, in whatever order runs are merged. A run that is still being
+    written waits until it is marked as complete. In tables without such marks
+    every run counts as complete.
     """
     table = table or scratch_dir(spark, "incident-table")
-    data, log = f"{table}/data", f"{table}/merged_runs"
-    spark.createDataFrame([], INCIDENT_TABLE_SCHEMA).write.mode("append").partitionBy("bucket").parquet(data)
+    shared_dir(spark)
+    log = f"{table}/merged_runs"
+    spark.createDataFrame([], INCIDENT_TABLE_SCHEMA).write.mode("append").parquet(f"{table}/increments")
     spark.createDataFrame([], "run_id string").write.mode("append").parquet(log)
 
+    runs = complete_runs(spark, base)
     records = stored.records(spark, base)
-    attributes = stored.attributes(spark, base)
-    done = spark.read.schema("run_id string").parquet(log)
-    pending_runs = (
-        records.groupBy("run_id")
-        .agg(F.min("ingest_ts").alias("first_ts"))
-        .join(done, "run_id", "left_anti")
-    )
-    # One row per run: a handful per day of ingest, never per record.
-    order = [r.run_id for r in pending_runs.orderBy("first_ts", "run_id").collect()]
-    if not order:
-        return spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(data).drop("bucket")
-    pending_records = records.join(pending_runs.select("run_id"), "run_id", "left_semi")
-    per_run = (
-        run_incidents(spark, pending_records, attributes)
-        .withColumn("bucket", _bucket(buckets))
-        .checkpoint(eager=True)
-    )
-    step = runs_per_merge or len(order)
-    for start in range(0, len(order), step):
-        batch = order[start : start + step]
-        new_rows = per_run.where(F.col("run_id").isin(batch))
-        touched = new_rows.select("bucket").distinct()
-        current = spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(data).join(touched, "bucket", "left_semi")
-        merged = merge_greatest(current, new_rows).withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(data)
-        )
-        spark.createDataFrame([(r,) for r in batch], "run_id string").write.mode("append").parquet(log)
-    return spark.read.schema(INCIDENT_TABLE_SCHEMA).parquet(data).drop("bucket")
-
-
-# Reference SQL (DuckDB) for the merged table: the greatest value per key
-# over every run's own incident rows.
-def _run_incident_sql(table: str, extra: str) -> str:
-    return f"""
-SELECT r.run_id, '{table}' AS source_table, r.doc_id AS incident_id,
-  max(CASE WHEN a.field = 'IncidentDate' THEN a.value END) AS incident_date,
-  max(CASE WHEN a.field = 'StormURN' THEN a.value END) AS storm_urn,
-  max(CASE WHEN a.field = 'IncidentForce' THEN a.value END) AS force,
-  max(r.ingest_ts) AS ingest_ts
-FROM xml_record r JOIN xml_attribute a ON a.record_id = r.record_id AND a.ingest_ts = r.ingest_ts
-WHERE r.tag = 'CompoundRecord' AND r.source_table = '{table}' {extra}
-GROUP BY r.run_id, r.doc_id
-HAVING max(CASE WHEN a.field = 'IncidentDate' THEN 1 ELSE 0 END) = 1
-"""
-
-
-REFRESH_INCIDENT_TABLE_SQL = (
-    "WITH per_run AS ("
-    + _run_incident_sql("forms_va", "")
-    + " UNION ALL "
-    + _run_incident_sql("forms_vc", "")
-    + """)
-SELECT source_table, incident_id, max(incident_date) AS incident_date, max(storm_urn) AS storm_urn,
-       max(force) AS force, max(ingest_ts) AS ingest_ts
-FROM per_run GROUP BY source_table, incident_id
-"""
-)
+    runs = records.select("run_id").distinct() if runs is None else runs
+    pending = runs.join(spark.read.schema("run_id string").parquet(log), "run_id", "left_anti").checkpoint()
+    new = records.join(pending, "run_id", "left_semi")
+    first, last = new.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+    if first is not None:
+        leaves = stored.attributes(spark, base).where(F.col("ingest_ts").between(F.lit(first), F.lit(last)))
+        found = run_incidents(spark, new, leaves).select("source_table", "incident_id", *INCIDENT_COLUMNS)
+        found.write.mode("append").parquet(f"{table}/increments")
+    pending.write.mode("append").parquet(log)
+    return stored_incidents(spark, table)

@@ -27,9 +27,11 @@ from formshred.sources.tables import read_table, table_path
 
 SHREDDED_TABLES = ("xml_record", "xml_attribute", "xml_parse_error")
 PARTITION_COLUMNS = ("source_table", "run_id")
+# One row for each run whose three tables are written in full.
+COMPLETE_RUNS = "complete_run"
 
 
-def _outputs(sh: Shredded) -> dict[str, DataFrame]:
+def shredded_tables(sh: Shredded) -> dict[str, DataFrame]:
     return {
         "xml_record": sh.records(),
         "xml_attribute": sh.attributes(with_run_id=True),
@@ -69,7 +71,7 @@ def write_run(
     """Write a run's tables: ``append``, or ``replace_run`` to overwrite only its partitions."""
     if mode not in ("append", "replace_run"):
         raise ValueError("mode must be 'append' or 'replace_run'")
-    outputs = _outputs(sh)
+    outputs = shredded_tables(sh)
     for name in tables:
         writer = outputs[name].write.format(fmt).partitionBy(*PARTITION_COLUMNS)
         if mode == "replace_run":
@@ -135,14 +137,22 @@ def ingest_payloads(
     mode: str = "append",
     fmt: str = "parquet",
 ) -> Shredded:
-    """Shred ``payloads`` under one run and write the three tables."""
+    """Shred ``payloads`` under one run, write the three tables, then mark the run as complete."""
     spark = payloads.sparkSession
     ensure_tables(spark, warehouse, fmt)
     sh = shred(payloads, run_id, ingest_ts).stage()
     write_run(sh, warehouse, mode=mode, fmt=fmt)
+    marker = spark.createDataFrame([(sh.run_id,)], "run_id string")
+    marker.write.format(fmt).mode("append").save(table_path(warehouse, COMPLETE_RUNS))
     return sh
 
 
+def complete_runs(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
+    """``run_id`` of the runs that ended, or None for tables without such marks."""
+    path = table_path(base, COMPLETE_RUNS)
+    return spark.read.format(fmt).load(path).distinct() if _readable(spark, path, fmt) else None
+
+
 def ingest_source_tables(
     spark: SparkSession,
     base: str,

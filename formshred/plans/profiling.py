@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from formshred.functions.xmlwalk import CONTAINER_TAGS, LEAF_TAGS
 from formshred.functions.text import UNICODE_SPACE_CLASS, blank_text, date_format_class, value_length
 from formshred.functions.timeparts import utc_month_start
 from formshred.operators.topk import top_k_per_group
 from formshred.sources import stored
 
 # Record-forming tags; a leaf directly below one of them is not behind a wrapper.
-CONTAINER_TAGS = ("CompoundRecord", "SimpleRecord", "CompoundList", "SimpleList", "List")
 # Leaf fields that hold dates as text.
 DATE_FIELDS = ("IncidentDate", "DateOfBirth", "EntryDate")
 
@@ -159,8 +159,8 @@ def wrapper_tag(path: Column) -> Column:
     before = F.element_at(segs, -2)
     return F.when(
         (F.size(segs) >= 3)
-        & (F.element_at(segs, -1) == "Primitive")
-        & ~before.isin(*CONTAINER_TAGS),
+        & F.element_at(segs, -1).isin(*sorted(LEAF_TAGS))
+        & ~before.isin(*sorted(CONTAINER_TAGS)),
         before,
     )
 

@@ -221,109 +221,3 @@ def entity_pivot(spark: SparkSession, base: str, spec: EntitySpec = LOCATION_EXA
     """Run any entity spec over the stored tables (default: a two-column location table)."""
     return _run(spark, base, spec)
 
-
-# Reference SQL (DuckDB) for the views above, in their plainest form: join
-# every anchor row to every linked leaf row, then pivot.
-def _plain_pivot(select: str, joins: str, where: str, group: str, having: str = "") -> str:
-    return f"SELECT {select}\nFROM xml_record r\n{joins}\nWHERE {where}\nGROUP BY {group}\n{having}"
-
-
-def _case(field: str, alias: str) -> str:
-    return f"max(CASE WHEN a.field = '{field}' THEN a.value END) AS {alias}"
-
-
-VA_INCIDENT_SQL = _plain_pivot(
-    "r.doc_id AS incident_id, "
-    + ", ".join(_case(f, c) for c, f in VA_INCIDENT.pivots)
-    + ", max(r.ingest_ts) AS ingest_ts",
-    "JOIN xml_attribute a ON a.record_id = r.record_id",
-    "r.tag = 'CompoundRecord' AND r.source_table = 'forms_va'",
-    "r.doc_id",
-    "HAVING max(CASE WHEN a.field = 'IncidentDate' THEN 1 ELSE 0 END) = 1",
-)
-
-VC_INCIDENT_SQL = _plain_pivot(
-    "r.doc_id AS incident_id, "
-    + ", ".join(_case(f, c) for c, f in VC_INCIDENT.pivots)
-    + ", max(r.ingest_ts) AS ingest_ts",
-    "JOIN xml_attribute a ON a.record_id = r.record_id",
-    "r.tag = 'CompoundRecord' AND r.source_table = 'forms_vc'",
-    "r.doc_id",
-    "HAVING max(CASE WHEN a.field = 'IncidentDate' THEN 1 ELSE 0 END) = 1",
-)
-
-_CHILD_JOIN = (
-    "JOIN xml_record c ON c.parent_record_id = r.record_id\n"
-    "JOIN xml_attribute a ON a.record_id = c.record_id"
-)
-
-VA_PERSON_SQL = _plain_pivot(
-    "r.record_id AS person_record_id, r.doc_id AS incident_id, "
-    + ", ".join(_case(f, c) for c, f in VA_PERSON.pivots),
-    _CHILD_JOIN,
-    "r.field = 'Person' AND r.source_table = 'forms_va'",
-    "r.record_id, r.doc_id",
-)
-
-VC_PERSON_SQL = _plain_pivot(
-    "r.record_id AS person_record_id, r.doc_id AS incident_id, "
-    + ", ".join(_case(f, c) for c, f in VC_PERSON.pivots),
-    _CHILD_JOIN,
-    "r.field = 'Person' AND r.source_table = 'forms_vc'",
-    "r.record_id, r.doc_id",
-)
-
-PERSON_ROLE_SQL = _plain_pivot(
-    "r.doc_id AS incident_id, "
-    + ", ".join(_case(f, c) for c, f in PERSON_ROLE.pivots)
-    + ", r.source_table",
-    _CHILD_JOIN,
-    "r.field = 'Person'",
-    "r.record_id, r.doc_id, r.source_table",
-)
-
-INCIDENT_LOCATION_SQL = _plain_pivot(
-    "r.record_id AS location_record_id, r.doc_id AS incident_id, "
-    + ", ".join(_case(f, c) for c, f in INCIDENT_LOCATION.pivots)
-    + ", r.source_table",
-    "JOIN xml_attribute a ON a.record_id = r.record_id",
-    "r.field = 'Location'",
-    "r.record_id, r.doc_id, r.source_table",
-)
-
-RISK_ASSESSMENT_SQL = _plain_pivot(
-    "r.doc_id AS incident_id, "
-    + ", ".join(_case(f, c) for c, f in RISK_ASSESSMENT.pivots)
-    + ", r.source_table",
-    "JOIN xml_attribute a ON a.record_id = r.record_id",
-    "r.field = 'VAQuestions'",
-    "r.record_id, r.doc_id, r.source_table",
-)
-
-PERSON_DETAILS_SCOPED_SQL = _plain_pivot(
-    "r.source_table, r.doc_id AS incident_id, r.record_id AS person_record_id, "
-    + ", ".join(_case(f, c) for c, f in PERSON_DETAILS_SCOPED.pivots),
-    "JOIN xml_record c ON c.parent_record_id = r.record_id AND c.source_table = r.source_table"
-    " AND c.doc_id = r.doc_id\n"
-    "JOIN xml_attribute a ON a.record_id = c.record_id AND a.source_table = c.source_table"
-    " AND a.doc_id = c.doc_id",
-    "r.field = 'Person'",
-    "r.source_table, r.doc_id, r.record_id",
-)
-
-ENTITY_PIVOT_SQL = _plain_pivot(
-    "r.doc_id AS incident_id, r.record_id AS entity_record_id, r.source_table, "
-    + ", ".join(_case(f, c) for c, f in LOCATION_EXAMPLE.pivots),
-    "JOIN xml_attribute a ON a.record_id = r.record_id",
-    "r.field = 'Location'",
-    "r.record_id, r.doc_id, r.source_table",
-)
-
-BOTH_INCIDENTS_SQL = (
-    "SELECT 'forms_va' AS source_table, incident_id, incident_date, storm_urn, force, ingest_ts FROM ("
-    + VA_INCIDENT_SQL
-    + ")\nUNION ALL\n"
-    "SELECT 'forms_vc' AS source_table, incident_id, incident_date, storm_urn, force, ingest_ts FROM ("
-    + VC_INCIDENT_SQL
-    + ")"
-)

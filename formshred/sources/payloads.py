@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +20,23 @@ ENCODINGS = ("plain", "base64", "escaped")
 XML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
 
 
-def payload_bytes(column: Column | str, dtype: T.DataType, encoding: str = "plain") -> Column:
+# One of ENCODINGS, or a function from the payload column to the document's bytes.
+Decoder = str | Callable[[Column], Column]
+
+
+def payload_bytes(column: Column | str, dtype: T.DataType, encoding: Decoder = "plain") -> Column:
     """The bytes handed to the parser.
 
     ``plain``: binary payloads are used as they are and text payloads are
     encoded as UTF-8, whatever encoding their XML declaration names.
-    ``base64``: the payload (as text) is base64 and is decoded; text that is
-    not valid base64 gives null, which is quarantined. ``escaped``: the
+    ``base64``: the payload (as text) is base64 and is decoded, white space
+    aside; text that is not valid base64 gives null, which is quarantined. ``escaped``: the
     document's markup was XML-escaped as text; the five predefined entities
-    are undone before encoding as UTF-8.
+    are undone before encoding as UTF-8. A function is given the column and
+    returns the bytes, for any other encoding.
     """
+    if callable(encoding):
+        return encoding(F.col(column) if isinstance(column, str) else column)
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {ENCODINGS}")
     col = F.col(column) if isinstance(column, str) else column
@@ -39,7 +46,7 @@ def payload_bytes(column: Column | str, dtype: T.DataType, encoding: str = "plai
         return col.cast("string").cast("binary")
     text = col.cast("string")
     if encoding == "base64":
-        return F.try_to_binary(text, F.lit("base64"))
+        return F.try_to_binary(F.regexp_replace(text, r"\s+", ""), F.lit("base64"))
     for entity, char in XML_ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return text.cast("binary")
@@ -49,7 +56,7 @@ def scan_payload_tables(
     spark: SparkSession,
     base: str,
     tables: Sequence[str] = SOURCE_TABLES,
-    encoding: str = "plain",
+    encoding: Decoder = "plain",
 ) -> DataFrame:
     """Union every source table into one frame of payloads.
 

@@ -1,11 +1,17 @@
 import tempfile
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from formshred.operators.shred import shred
 from formshred.plans import catalog as ct
+from formshred.plans import ingest
 from formshred.plans import reporting as rp
 from formshred.plans import validation as vd
-from tests.helpers import assert_same, duck, spark_rows
+from formshred.schemas import KNOWN_STRUCTURE
+from formshred.sources.tables import table_path
+from tests.helpers import duck, sort_key, spark_rows
+from tests.plain_views import plain_view
 
 
 def test_publish_views_is_repeatable(spark, sf001):
@@ -34,21 +40,56 @@ def test_materialized_tables_equal_views(spark, sf001):
         assert counts[name] == stored_rows.count()
 
 
-@pytest.mark.parametrize("runs_per_merge", [None, 1])
 @pytest.mark.parametrize("where", ["sf001", "odd"])
-def test_refresh_incident_table(spark, request, where, runs_per_merge):
+def test_refresh_incident_table(spark, request, where):
     base = request.getfixturevalue(where)
     table = tempfile.mkdtemp(prefix="formshred-inc-")
-    result = ct.refresh_incident_table(spark, base, table, runs_per_merge=runs_per_merge)
-    assert_same(result, duck(base), ct.REFRESH_INCIDENT_TABLE_SQL)
-    again = ct.refresh_incident_table(spark, base, table)
-    assert spark_rows(again) == spark_rows(result)
+    result = ct.refresh_incident_table(spark, base, table)
+    expected = {}
+    for _, source, incident, *values in plain_view(duck(base), ct._run_incident_spec()):
+        before = expected.get((source, incident), [None] * len(values))
+        expected[source, incident] = [max((v for v in pair if v is not None), default=None) for pair in zip(before, values)]
+    assert spark_rows(result) == sorted(((*key, *values) for key, values in expected.items()), key=sort_key)
+    assert spark_rows(ct.refresh_incident_table(spark, base, table)) == spark_rows(result)
 
 
-def test_views_over_an_ingested_warehouse(spark, sf001):
-    from formshred.plans import ingest
-    from formshred.sources.tables import table_path
+def payloads(spark, *dates):
+    """One made-up incident form for each date."""
+    form = '<StoredReport ID="{0}"><CompoundRecord ID="C{0}"><Primitive field="IncidentDate">{1}</Primitive></CompoundRecord></StoredReport>'
+    rows = [("forms_va", f"k{i}", form.format(f"D{i}", date).encode()) for i, date in enumerate(dates)]
+    return spark.createDataFrame(rows, "source_table string, source_record_key string, payload_bytes binary")
+
+
+def test_refresh_in_mid_run_loses_nothing(spark):
+    warehouse, table = tempfile.mkdtemp(prefix="formshred-mid-"), tempfile.mkdtemp(prefix="formshred-inc-")
+    day = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    ingest.ingest_payloads(payloads(spark, "2024-01-01"), warehouse, "run-1", day)
+    # The second run has written its records, but not yet its leaves.
+    second = shred(payloads(spark, "2024-02-02", "2024-03-03"), "run-2", day + timedelta(days=1))
+    ingest.write_run(second, warehouse, tables=["xml_record"])
+    assert [r.incident_date for r in ct.refresh_incident_table(spark, warehouse, table).collect()] == ["2024-01-01"]
+    ingest.ingest_payloads(second.payloads, warehouse, "run-2", second.ingest_ts, mode="replace_run")
+    for _ in range(2):
+        rows = ct.refresh_incident_table(spark, warehouse, table).orderBy("incident_id").collect()
+        assert [(r.incident_id, r.incident_date) for r in rows] == [("D0", "2024-02-02"), ("D1", "2024-03-03")]
+
 
+def test_views_follow_later_and_repeated_runs(spark):
+    warehouse = tempfile.mkdtemp(prefix="formshred-follow-")
+    day = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    spark.createDataFrame([], KNOWN_STRUCTURE).write.parquet(table_path(warehouse, "known_structure"))
+    ingest.ingest_payloads(payloads(spark, "2024-01-01"), warehouse, "run-1", day)
+    ct.publish_views(spark, warehouse, "follow_store", "follow_val", "follow_rep")
+    assert [r.incident_id for r in spark.table("follow_rep.va_incident").collect()] == ["D0"]
+    for mode in ("append", "replace_run"):
+        ingest.ingest_payloads(payloads(spark, "2024-02-02", "2024-03-03"), warehouse, "run-2", day, mode=mode)
+        shown = spark_rows(spark.table("follow_rep.va_incident"))
+        assert [row[:2] for row in shown] == [("D0", "2024-02-02"), ("D1", "2024-03-03")]
+        assert shown == spark_rows(rp.va_incident(spark, warehouse))
+        assert spark.table("follow_val.run_reconciliation").count() == 2
+
+
+def test_views_over_an_ingested_warehouse(spark, sf001):
     warehouse = tempfile.mkdtemp(prefix="formshred-pub-")
     ingest.ingest_source_tables(spark, sf001, warehouse).collect()
     spark.read.parquet(table_path(sf001, "known_structure")).write.parquet(table_path(warehouse, "known_structure"))

@@ -1,24 +1,17 @@
 import pytest
 
 from formshred.plans import reporting as rp
-from tests.helpers import assert_same, duck
+from tests.helpers import duck, sort_key, spark_rows
+from tests.plain_views import plain_view
 
-VIEWS = [
-    ("va_incident", rp.va_incident, rp.VA_INCIDENT_SQL),
-    ("vc_incident", rp.vc_incident, rp.VC_INCIDENT_SQL),
-    ("va_person", rp.va_person, rp.VA_PERSON_SQL),
-    ("vc_person", rp.vc_person, rp.VC_PERSON_SQL),
-    ("person_role", rp.person_role, rp.PERSON_ROLE_SQL),
-    ("incident_location", rp.incident_location, rp.INCIDENT_LOCATION_SQL),
-    ("risk_assessment", rp.risk_assessment, rp.RISK_ASSESSMENT_SQL),
-    ("person_details_scoped", rp.person_details_scoped, rp.PERSON_DETAILS_SCOPED_SQL),
-    ("entity_pivot", rp.entity_pivot, rp.ENTITY_PIVOT_SQL),
-]
+VIEWS = {**rp.REPORTING_SPECS, "person_details_scoped": rp.PERSON_DETAILS_SCOPED, "entity_pivot": rp.LOCATION_EXAMPLE}
 
 
-@pytest.mark.parametrize("name,query,sql", VIEWS, ids=[v[0] for v in VIEWS])
+@pytest.mark.parametrize("name", VIEWS)
 @pytest.mark.parametrize("where", ["sf001", "odd"])
-def test_view_matches_plain_sql(spark, request, where, name, query, sql):
+def test_view_matches_plain_python(spark, request, where, name):
     base = request.getfixturevalue(where)
-    n = assert_same(query(spark, base), duck(base), sql)
-    assert n > 0
+    expected = sorted(plain_view(duck(base), VIEWS[name]), key=sort_key)
+    found = getattr(rp, name)(spark, base)
+    assert found.columns == VIEWS[name].output_columns
+    assert expected and spark_rows(found) == expected

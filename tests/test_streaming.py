@@ -11,7 +11,8 @@ from formshred.plans import reporting as rp
 from formshred.plans import validation as vd
 from formshred.streaming import ingest as sing
 from formshred.streaming import reports as srep
-from tests.helpers import assert_same, duck, spark_rows
+from tests.helpers import assert_same, duck, sort_key, spark_rows
+from tests.plain_views import plain_view
 
 
 def land_in_parts(src_base: str, tables, parts: int = 2) -> tuple[str, list[list[str]]]:
@@ -85,7 +86,7 @@ def test_stream_incident_refresh_any_arrival_order(spark, request, where):
     srep.stream_incident_refresh(spark, landing, sink, ck)
     release(staging, landing, [n for n in waves[0] if n.startswith("xml_record")] + waves[1])
     result = srep.stream_incident_refresh(spark, landing, sink, ck)
-    assert_same(result, duck(base), rp.BOTH_INCIDENTS_SQL)
+    assert spark_rows(result) == sorted(plain_view(duck(base), rp.BOTH_INCIDENTS), key=sort_key)
 
 
 def test_streams_over_an_empty_landing_folder(spark):

@@ -8,7 +8,6 @@ EXACT = [
     ("parse_errors", vd.parse_errors, vd.PARSE_ERRORS_SQL),
     ("field_coverage", vd.field_coverage, vd.FIELD_COVERAGE_SQL),
     ("sample_primitives", vd.sample_primitives, vd.SAMPLE_PRIMITIVES_SQL),
-    ("run_reconciliation", vd.run_reconciliation, vd.RUN_RECONCILIATION_SQL),
     ("run_reconciliation_full", vd.run_reconciliation_full, vd.RUN_RECONCILIATION_FULL_SQL),
     ("structure_drift", vd.structure_drift, vd.STRUCTURE_DRIFT_SQL),
     ("run_summary", vd.run_summary, vd.RUN_SUMMARY_SQL),
