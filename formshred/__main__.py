@@ -19,11 +19,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formshred.plans import arrivals, catalog, documents, hierarchy, incidents, ingest
+from formshred.plans import arrivals, catalog, changes, completeness, documents, hierarchy, incidents, ingest
 from formshred.plans import profiling, reporting, validation
 from formshred.session import build_session
 
-_MODULES = (ingest, reporting, validation, profiling, documents, incidents, arrivals, hierarchy, catalog)
+_MODULES = (ingest, reporting, validation, profiling, documents, incidents, arrivals, hierarchy, catalog, changes, completeness)
 
 
 def _is_job(func) -> bool:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formshred.functions.text import normalised_postcode, usable_date
+from formshred.functions.text import blank_text, normalised_postcode, usable_date
 from formshred.operators.pivot import entity_pivot
 from formshred.plans import reporting as rp
 from formshred.sources import stored
@@ -199,27 +199,43 @@ def incident_version_changes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB), written from the reporting views' plain SQL.
-def _with_views(body: str) -> str:
+def person_associations(spark: SparkSession, base: str, least: int = 2) -> DataFrame:
+    """Pairs of people recorded together in at least ``least`` incidents.
+
+    Repeated rows and ingests of an incident count once. People in fewer
+    incidents than that have no such pair and leave before pairs are formed;
+    adaptive execution splits an incident with many people among tasks.
+    """
+    v = _Views(spark, base)
+    incident = ["source_table", "incident_id"]
+    details = entity_pivot(spark, rp.PERSON_DETAILS_SCOPED, v.records, v.attributes)
+    people = details.where((F.col("person_id") != "") & ~blank_text(F.col("person_id"))).select(*incident, "person_id").distinct()
+    often = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("incidents")).where(F.col("incidents") >= least)
+    met = people.join(often.select("person_id"), "person_id", "left_semi")
+    one, other = met.withColumnRenamed("person_id", "person_a"), met.withColumnRenamed("person_id", "person_b")
+    pairs = one.join(other, incident).where("person_a < person_b")
+    by_table = pairs.groupBy("person_a", "person_b", "source_table").agg(F.count(F.lit(1)).alias("incidents"))
+    together = by_table.groupBy("person_a", "person_b").agg(
+        F.sum("incidents").alias("incidents"), F.count(F.lit(1)).alias("source_tables")
+    )
+    return together.where(F.col("incidents") >= least)
+
+
+# Reference SQL (DuckDB) over the reporting views, which are there under their own names.
+def _with_incidents(body: str) -> str:
     return (
-        "WITH va AS (" + rp.VA_INCIDENT_SQL + "),\n"
-        "vc AS (" + rp.VC_INCIDENT_SQL + "),\n"
-        "loc AS (" + rp.INCIDENT_LOCATION_SQL + "),\n"
-        "pr AS (" + rp.PERSON_ROLE_SQL + "),\n"
-        "ra AS (" + rp.RISK_ASSESSMENT_SQL + "),\n"
-        "inc AS (SELECT 'forms_va' AS source_table, incident_id, incident_date, force FROM va\n"
-        "        UNION ALL SELECT 'forms_vc', incident_id, incident_date, force FROM vc)\n"
-        + body
+        "WITH inc AS (SELECT 'forms_va' AS source_table, incident_id, incident_date, force FROM va_incident\n"
+        "        UNION ALL SELECT 'forms_vc', incident_id, incident_date, force FROM vc_incident)\n" + body
     )
 
 
-INCIDENT_OVERVIEW_SQL = _with_views(
+INCIDENT_OVERVIEW_SQL = _with_incidents(
     """
 SELECT i.source_table, i.incident_id, i.incident_date, i.force,
-  (SELECT count(*) FROM loc WHERE loc.incident_id = i.incident_id AND loc.source_table = i.source_table) AS locations,
-  (SELECT count(*) FROM pr WHERE pr.incident_id = i.incident_id AND pr.source_table = i.source_table) AS people,
-  EXISTS (SELECT 1 FROM ra WHERE ra.incident_id = i.incident_id AND ra.source_table = i.source_table
-          AND ra.self_harm = 'Yes') AS any_self_harm
+  (SELECT count(*) FROM incident_location l WHERE l.incident_id = i.incident_id AND l.source_table = i.source_table) AS locations,
+  (SELECT count(*) FROM person_role p WHERE p.incident_id = i.incident_id AND p.source_table = i.source_table) AS people,
+  EXISTS (SELECT 1 FROM risk_assessment r WHERE r.incident_id = i.incident_id AND r.source_table = i.source_table
+          AND r.self_harm = 'Yes') AS any_self_harm
 FROM inc i
 """
 )
@@ -231,7 +247,7 @@ CASE WHEN regexp_full_match(incident_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
           THEN CAST(try_strptime(incident_date, '%d/%m/%Y') AS DATE) END
 """
 
-FORCE_INCIDENT_COUNTS_SQL = _with_views(
+FORCE_INCIDENT_COUNTS_SQL = _with_incidents(
     f"""
 , d AS (SELECT *, {_USABLE} AS d FROM inc)
 SELECT source_table, force, count(*) AS incidents, count(d) AS dated, min(d) AS first_date,
@@ -240,20 +256,20 @@ FROM d GROUP BY source_table, force
 """
 )
 
-PERSON_INCIDENT_HISTORY_SQL = _with_views(
+PERSON_INCIDENT_HISTORY_SQL = _with_incidents(
     """
 SELECT person_id, count(DISTINCT (source_table, incident_id)) AS incidents, count(*) AS appearances,
        list_sort(list_distinct(coalesce(list(role) FILTER (WHERE role IS NOT NULL), []))) AS roles,
        count(DISTINCT source_table) AS source_tables
-FROM pr WHERE person_id IS NOT NULL GROUP BY person_id
+FROM person_role WHERE person_id IS NOT NULL GROUP BY person_id
 """
 )
 
-REPEAT_LOCATIONS_SQL = _with_views(
+REPEAT_LOCATIONS_SQL = _with_incidents(
     """
 , n AS (
   SELECT *, upper(regexp_replace(postcode, '[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]', '', 'g')) AS pc
-  FROM loc WHERE postcode IS NOT NULL
+  FROM incident_location WHERE postcode IS NOT NULL
 )
 SELECT pc AS postcode, count(DISTINCT (source_table, incident_id)) AS incidents,
        count(DISTINCT town) AS towns, count(*) AS locations
@@ -261,23 +277,23 @@ FROM n WHERE pc <> '' GROUP BY pc HAVING count(DISTINCT (source_table, incident_
 """
 )
 
-RISK_FLAG_SUMMARY_SQL = _with_views(
+RISK_FLAG_SUMMARY_SQL = _with_incidents(
     """
 , a AS (
-  SELECT source_table, 'self_harm' AS question, self_harm AS answer FROM ra
-  UNION ALL SELECT source_table, 'socially_isolated', socially_isolated FROM ra
-  UNION ALL SELECT source_table, 'harm_type', harm_type FROM ra
-  UNION ALL SELECT source_table, 'vulnerability_flag', vulnerability_flag FROM ra
+  SELECT source_table, 'self_harm' AS question, self_harm AS answer FROM risk_assessment
+  UNION ALL SELECT source_table, 'socially_isolated', socially_isolated FROM risk_assessment
+  UNION ALL SELECT source_table, 'harm_type', harm_type FROM risk_assessment
+  UNION ALL SELECT source_table, 'vulnerability_flag', vulnerability_flag FROM risk_assessment
 )
 SELECT source_table, question, answer, count(*) AS assessments FROM a GROUP BY 1, 2, 3
 """
 )
 
-ROLE_DISTRIBUTION_SQL = _with_views(
+ROLE_DISTRIBUTION_SQL = _with_incidents(
     """
 SELECT source_table, role, count(*) AS appearances, count(DISTINCT incident_id) AS incidents,
        count(DISTINCT person_id) AS persons
-FROM pr GROUP BY source_table, role
+FROM person_role GROUP BY source_table, role
 """
 )
 

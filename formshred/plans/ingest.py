@@ -97,11 +97,13 @@ def run_report(
     run_id: str,
     tables: Sequence[str] = SOURCE_TABLES,
     fmt: str = "parquet",
+    read: DataFrame | None = None,
 ) -> DataFrame:
     """Counts per source table of one stored run, read back from the written tables.
 
-    Every source row read yields either one root record or one error row, so
-    the rows read are the documents parsed plus the documents quarantined.
+    ``source_rows`` counts the rows of ``read``, the payloads that the run was
+    given, so rows lost on the way show up as a difference. Without it, it is
+    the documents parsed plus the documents quarantined.
     """
     key = ["source_table"]
     rec = _run_rows(spark, warehouse, "xml_record", run_id, fmt)
@@ -121,12 +123,13 @@ def run_report(
     for part in parts:
         out = out.join(part, key, "left")
     counts = ["documents_parsed", "documents_errored", "records", "attributes"]
-    out = out.select("source_table", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
-    return out.select(
-        "source_table",
-        (F.col("documents_parsed") + F.col("documents_errored")).alias("source_rows"),
-        *counts,
-    )
+    if read is None:
+        source_rows = F.coalesce("documents_parsed", F.lit(0)) + F.coalesce("documents_errored", F.lit(0))
+    else:
+        out = out.join(read.groupBy(*key).agg(F.count(F.lit(1)).alias("read")), key, "left")
+        source_rows = F.coalesce("read", F.lit(0))
+    found = [source_rows.cast("long").alias("source_rows")]
+    return out.select("source_table", *found, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
 
 
 def ingest_payloads(
@@ -142,11 +145,15 @@ def ingest_payloads(
     ensure_tables(spark, warehouse, fmt)
     sh = shred(payloads, run_id, ingest_ts).stage()
     write_run(sh, warehouse, mode=mode, fmt=fmt)
-    marker = spark.createDataFrame([(sh.run_id,)], "run_id string")
-    marker.write.format(fmt).mode("append").save(table_path(warehouse, COMPLETE_RUNS))
+    mark_complete(sh, warehouse, fmt)
     return sh
 
 
+def mark_complete(sh: Shredded, warehouse: str, fmt: str = "parquet") -> None:
+    marker = sh.payloads.sparkSession.createDataFrame([(sh.run_id,)], "run_id string")
+    marker.write.format(fmt).mode("append").save(table_path(warehouse, COMPLETE_RUNS))
+
+
 def complete_runs(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame | None:
     """``run_id`` of the runs that ended, or None for tables without such marks."""
     path = table_path(base, COMPLETE_RUNS)
@@ -171,7 +178,7 @@ def ingest_source_tables(
     warehouse = warehouse or scratch_dir(spark, "warehouse")
     payloads = scan_payload_tables(spark, base, encoding=encoding)
     sh = ingest_payloads(payloads, warehouse, run_id, ingest_ts, fmt=fmt)
-    return run_report(spark, warehouse, sh.run_id, fmt=fmt)
+    return run_report(spark, warehouse, sh.run_id, fmt=fmt, read=payloads)
 
 
 def rerun_ingest_run(

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow as pa
+
 from formshred.operators.pivot import EntitySpec
-from tests.helpers import norm
+from formshred.plans.reporting import REPORTING_SPECS
+from tests.helpers import duck, norm
 
 LINKS = {"record_id": (), "scoped": ("source_table", "doc_id"), "ingest": ("ingest_ts",)}
 
@@ -53,3 +56,14 @@ def plain_view(con, spec: EntitySpec) -> list[tuple]:
             row += [max(values[field], default=None) for _, field in spec.pivots] + [key[c] for _, c in spec.trailing_keys]
             rows.append(tuple(map(norm, row + [latest[group]] * spec.latest_ingest)))
     return rows
+
+
+def duck_with_views(base: str):
+    """DuckDB with the stored tables and the reporting views over them."""
+    con = duck(base)
+    for name, spec in REPORTING_SPECS.items():
+        types = [pa.timestamp("us") if column == "ingest_ts" else pa.string() for column in spec.output_columns]
+        columns = list(zip(*plain_view(con, spec), strict=True)) or [()] * len(types)
+        arrays = [pa.array(values, type=kind) for values, kind in zip(columns, types, strict=True)]
+        con.register(name, pa.table(arrays, names=spec.output_columns))
+    return con

@@ -3,7 +3,8 @@ import pytest
 from formshred.plans import arrivals as ar
 from formshred.plans import documents as dc
 from formshred.plans import incidents as ic
-from tests.helpers import assert_same, duck
+from tests.helpers import assert_same
+from tests.plain_views import duck_with_views
 
 EXACT = [
     ("incident_overview", ic.incident_overview, ic.INCIDENT_OVERVIEW_SQL),
@@ -30,4 +31,4 @@ EXACT = [
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, where, name, query, sql):
     base = request.getfixturevalue(where)
-    assert_same(query(spark, base), duck(base), sql)
+    assert_same(query(spark, base), duck_with_views(base), sql)
