@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshred.llm.components import connected_components
-from formshred.llm.rows import BITMAP_BITS, bit_is_set, join_groups, read_documents
+from formshred.llm.rows import BITMAP_BITS, bit_is_set, join_groups, read_documents, saved
 from formshred.session import shared_dir
 
 WIDTH = 2
@@ -165,10 +165,10 @@ def open_postings(postings: DataFrame, roots: DataFrame, least: int) -> DataFram
     root = F.coalesce("root", "node")
     rooted = rooted.select("token", F.col("set").withField("root", root).alias("set"), root.alias("root"))
     mixed = rooted.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-    lists = join_groups(rooted.select("token", "set"), mixed.select("token"), "token").checkpoint()
+    lists = saved(join_groups(rooted.select("token", "set"), mixed.select("token"), "token"))
     one, other = lists.toDF("token", "one"), lists.toDF("same", "other")
     met = one.join(other, (F.col("token") == F.col("same")) & _may_link(least), "left_semi")
-    return met.withColumnRenamed("one", "set").checkpoint()
+    return saved(met.withColumnRenamed("one", "set"))
 
 
 def open_links(postings: DataFrame, shingles: DataFrame, least: int) -> DataFrame:
@@ -194,16 +194,16 @@ def shingles_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, width: int)
     bits = wanted.withColumns(place).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
     near = texts.withColumns(place).join(F.broadcast(bits), "block").filter(bit_is_set("bits", "bit"))
     found = near.select("own", "text").join(wanted, "own").dropDuplicates(["own", "node"])
-    return found.select("node", _shingles(width)("text").alias("shingles")).checkpoint()
+    return saved(found.select("node", _shingles(width)("text").alias("shingles")))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
     """The pairs whose full sets reach the least similarity."""
-    pairs = pairs.checkpoint()
+    pairs = saved(pairs)
     shingles = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, texts, width)
     met = join_groups(pairs, shingles.toDF("a", "one"), "a")
     met = join_groups(met, shingles.toDF("b", "other"), "b")
-    return met.filter(_alike(F.col("one"), F.col("other"), least)).select("a", "b").checkpoint()
+    return saved(met.filter(_alike(F.col("one"), F.col("other"), least)).select("a", "b"))
 
 
 def near_copy_groups(
@@ -223,9 +223,9 @@ def near_copy_groups(
     profiles = texts.select("id", "own", _profile(width)("text").alias("set")).select("id", "own", "set.*").checkpoint()
     parts = [F.first(name).alias(name) for name in ("n_shingles", "coordinates", "marks")]
     sets = profiles.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.min("own").alias("own"), *parts)
-    sets = sets.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    sets = saved(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    postings = rare_postings(sets, least).checkpoint()
+    postings = saved(rare_postings(sets, least))
     links = confirmed(pivot_pairs(postings, least, 0), sets, texts, width, least)
     roots = connected_components(links)
     left = open_postings(postings, roots, least)
@@ -237,7 +237,7 @@ def near_copy_groups(
         left = open_postings(left, roots, least)
     if not left.isEmpty():
         shingles = shingles_of(left.select("set.node").distinct(), sets, texts, width)
-        roots = connected_components(links.union(open_links(left, shingles, least).checkpoint()))
+        roots = connected_components(links.union(saved(open_links(left, shingles, least))))
 
     rooted = sets.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

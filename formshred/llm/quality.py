@@ -177,7 +177,11 @@ def train(measured: DataFrame, labels: DataFrame, label: str, key: str = "doc_id
     to the driver, as features only.
     """
     known = labels.select(key, F.col(label).cast("double").alias("label")).dropna()
-    rows = measured.join(known, key).orderBy(F.xxhash64(key), "label").limit(MOST_ROWS).select("features", "label")
+    # Of more labelled rows than the model takes, only those with small hashes reach the sort, so that
+    # the partitions together send little more than the limit.
+    share = min(1, 1.2 * MOST_ROWS / max(known.count(), 1))
+    near = F.xxhash64(key) <= min(2**63 - 1, int(2**64 * share) - 2**63)
+    rows = measured.join(known.filter(near), key).orderBy(F.xxhash64(key), "label").limit(MOST_ROWS).select("features", "label")
     found = rows.toPandas()
     values = np.stack(found.features.to_list()) if len(found) else np.zeros((0, len(FEATURES)))
     return fit(values, found.label.to_numpy(dtype=float))
