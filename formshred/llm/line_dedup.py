@@ -224,8 +224,9 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, text: str = "text", ord
     # Rows that agree in id and text lose the same lines, so both together identify what is dropped.
     own = F.xxhash64(field(order), field(text))
     rows = pack(docs).withColumn("own", own)
-    # The text ends here: rows of single lines carry no column that still needs it.
-    lines = rows.select("own", _id(field(order)).alias("doc_id"), F.explode(_long_lines(field(text))).alias("line"))
+    # Plain columns first: a field of the packed row would take the whole row, text included, along with each line.
+    plain = rows.select("own", _id(field(order)).alias("doc_id"), field(text).alias("text"))
+    lines = plain.select("own", "doc_id", F.explode(_long_lines(F.col("text"))).alias("line"))
     shared = shared_lines(index.references).select("line", "first")
     later = join_groups(_probed(lines, index.filters), shared, "line").filter("first < doc_id")
     dropped = later.groupBy("own").agg(F.collect_set("line").alias("dropped"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from formshred.llm import bpe, exact_dedup, fingerprints, language_model, licenses, line_dedup
 from formshred.llm import mixing, quality, sharding, simhash
+from tests.test_plans import plan_text
 
 LONG = "one very long text of many words " * 3000
 # Invented rows: nulls in every column, empty, long and repeated texts, repeated ids, and extra
@@ -73,6 +74,13 @@ def test_line_index_is_reversible(spark, docs, empty):
     assert line_dedup.deduplicate_lines(empty).count() == 0
 
 
+def test_lines_do_not_carry_their_text(spark, docs):
+    index = line_dedup.add_documents(line_dedup.empty_index(spark), docs)
+    text = plan_text(line_dedup.drop_shared_lines(docs, index))
+    carried = re.findall(r"\) Generate\s*\n.*?explode\(.*?, \[([^\]]*)\], false, \[line#", text, flags=re.S)
+    assert carried and all(re.fullmatch(r"own#\w+, doc_id#\w+", names) for names in carried)
+
+
 def test_cuckoo_filter_finds_all_it_holds():
     rng = random.Random(1)
     keys = [rng.getrandbits(48) for _ in range(5000)]
