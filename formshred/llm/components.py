@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formshred.llm.rows import join_groups, saved
+from formshred.llm.rows import join_groups
+from formshred.session import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshred.llm.components import connected_components
-from formshred.llm.rows import BITMAP_BITS, bit_is_set, join_groups, read_documents, saved
-from formshred.session import shared_dir
+from formshred.llm.rows import BITMAP_BITS, bit_is_set, join_groups, read_documents
+from formshred.session import saved, shared_dir
 
 WIDTH = 2
 # Least similarity in hundredths: shared shingles of all shingles of both documents.

@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshred.session import scratch_dir
-
 # ASCII white space, as a regular expression and as the characters themselves.
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
@@ -20,18 +18,6 @@ def read_documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
-def saved(rows: DataFrame) -> DataFrame:
-    """The rows, written to a table in the shared folder and read again.
-
-    For tables that are joined round after round. A checkpoint keeps Spark's
-    estimate of a join's size, the product of its inputs, and after some
-    rounds of joins of joins that number alone takes minutes to multiply.
-    """
-    path = scratch_dir(rows.sparkSession, "rounds")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def pack(rows: DataFrame) -> DataFrame:
     """The rows as one struct column ``row``, so that no working column can clash with theirs."""
     return rows.select(F.struct(*[F.col(f"`{name}`") for name in rows.columns]).alias("row"))

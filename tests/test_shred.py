@@ -1,6 +1,7 @@
 """Shredding rules on small hand-written forms (all values made up for the tests)."""
 
 import hashlib
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -231,3 +232,16 @@ def test_payload_encodings(spark):
     ).first()
     assert bytes(got.a) == bytes(got.b) == bytes(got.c) == doc.encode()
     assert got.d is None
+
+
+def test_staged_rows_take_less_room_than_their_payloads(spark):
+    frame = spark.range(0, 2000, 1, 2).select(
+        F.lit("forms_va").alias("source_table"),
+        F.col("id").alias("export_seq"),
+        F.col("id").cast("string").alias("source_record_key"),
+        F.lit(GOLDEN.encode()).alias("payload_bytes"),
+    )
+    sh = shred(frame, "run", TS).stage()
+    files = [name.removeprefix("file://") for name in sh.staged.inputFiles()]
+    assert files and sum(map(os.path.getsize, files)) < 2000 * len(GOLDEN)
+    assert sh.records().count() == 2000 * 9
