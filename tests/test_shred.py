@@ -4,9 +4,11 @@ import hashlib
 import os
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from formshred.functions import xmlwalk
 from formshred.operators.shred import shred
 
 TS = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -245,3 +247,12 @@ def test_staged_rows_take_less_room_than_their_payloads(spark):
     files = [name.removeprefix("file://") for name in sh.staged.inputFiles()]
     assert files and sum(map(os.path.getsize, files)) < 2000 * len(GOLDEN)
     assert sh.records().count() == 2000 * 9
+
+
+def test_rows_leave_in_small_slices():
+    leaves = b"<Primitive field='Town'>Exampleton</Primitive>" * 100_000
+    origin = {name: ["x"] for name in ("source_table", "source_record_key", "content_hash")}
+    batch = pa.RecordBatch.from_pydict(origin | {"payload_bytes": [b"<StoredReport>" + leaves + b"</StoredReport>"]})
+    slices = list(xmlwalk.shred_batches(iter([batch])))
+    assert sum(s.num_rows for s in slices) == 100_001
+    assert max(s.nbytes for s in slices) < 8 << 20
