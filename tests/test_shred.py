@@ -1,5 +1,6 @@
 """Shredding rules on small hand-written forms (all values made up for the tests)."""
 
+import gc
 import hashlib
 import os
 from datetime import datetime, timezone
@@ -256,3 +257,13 @@ def test_rows_leave_in_small_slices():
     slices = list(xmlwalk.shred_batches(iter([batch])))
     assert sum(s.num_rows for s in slices) == 100_001
     assert max(s.nbytes for s in slices) < 8 << 20
+
+
+def test_checked_doctypes_leave_nothing_to_collect():
+    gc.collect()
+    gc.disable()
+    try:
+        xmlwalk.parse_form(b"<!DOCTYPE StoredReport><StoredReport ID='1'/>")
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
