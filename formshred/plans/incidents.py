@@ -297,6 +297,24 @@ FROM person_role GROUP BY source_table, role
 """
 )
 
+PERSON_ASSOCIATIONS_SQL = r"""
+WITH details AS (
+  SELECT p.source_table, p.doc_id, p.record_id, max(a.value) AS person_id
+  FROM xml_record p
+  JOIN xml_record c ON c.source_table = p.source_table AND c.doc_id = p.doc_id AND c.parent_record_id = p.record_id
+  JOIN xml_attribute a ON a.source_table = c.source_table AND a.doc_id = c.doc_id AND a.record_id = c.record_id
+  WHERE p.field = 'Person' AND a.field = 'ConnectPersonGroupRef'
+  GROUP BY p.source_table, p.doc_id, p.record_id
+), people AS (
+  SELECT DISTINCT source_table, doc_id, person_id FROM details
+  WHERE NOT regexp_full_match(person_id, '[\s\x0B\x1C-\x1F\x{85}\p{Z}]*')
+)
+SELECT a.person_id AS person_a, b.person_id AS person_b, count(*) AS incidents,
+  count(DISTINCT a.source_table) AS source_tables
+FROM people a JOIN people b ON b.source_table = a.source_table AND b.doc_id = a.doc_id AND a.person_id < b.person_id
+GROUP BY a.person_id, b.person_id HAVING count(*) >= 2
+"""
+
 UNREPORTED_PERSONS_SQL = """
 WITH anchors AS (
   SELECT DISTINCT source_table, doc_id, record_id FROM xml_record WHERE field = 'Person'
