@@ -1,17 +1,15 @@
 """Near-duplicate groups of documents by the MinHash signatures of their shingle sets.
 
 Documents with the same set of word shingles count as one. Each distinct set
-is posted under every coordinate of its signature together with the value
-there. Sets that share a large part of their shingles collide in many lists:
-
-* Lists are ranked from rare to common. Two sets with enough collisions meet
-  in one of the rarest lists of both, so the common lists are skipped.
-* The sets of a list are first compared with a few of its members, in several
-  rounds. That joins large groups of near copies without all of their pairs.
-* Then sets of a list that are not joined yet are compared with each other.
-
-Collisions are counted on the signatures, and what reaches the threshold is
-confirmed on the full sets.
+is posted under several bands of its signature, and sets that agree in all
+coordinates of a band form a list. Alike sets meet in some list almost surely,
+others seldom.
+
+* Pairs of alike sets meet in many lists, and most of these have the same
+  members. One list of each kind stays.
+* The full sets of each list are compared with each other in one task. A long
+  list is dealt to several tasks so that any two of its sets meet in one.
+* A task returns only as many links as it takes to join what it found alike.
 """
 
 from __future__ import annotations
@@ -20,8 +18,9 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshred.llm.components import connected_components
@@ -31,24 +30,22 @@ from formshred.session import saved, shared_dir
 WIDTH = 2
 # Least similarity in hundredths: shared shingles of all shingles of both documents.
 LEAST = 80
-COORDINATES = 32
-# Members of a list that all others of the list are compared with in a round, and rounds.
-PIVOTS = 2
-ROUNDS = 3
+# Coordinates of a band, and the chance that two sets of the least similarity agree in no band.
+BAND = 4
+MISSED = 1e-6
+# Sets of a list that a task compares with as many others at most, and shingles that it looks at together.
+MEMBERS = 1000
+COLUMNS = 2048
 # Bits of the filter that keeps documents without candidates out of a shuffle: 16 MB.
 FILTER_BITS = 1 << 27
 
-_RANDOM = np.random.default_rng(12)
-# Each coordinate is the least of the shingles' hashes after a multiplication and an addition of its own.
-FACTORS = _RANDOM.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _RANDOM.integers(0, 2**64, COORDINATES, dtype=np.uint64)
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def least_collisions(least: int, coordinates: int = COORDINATES) -> int:
-    """Coordinates that sets of the least similarity share: the mean less five standard deviations."""
-    share = least / 100
-    return max(1, math.floor(coordinates * share - 5 * math.sqrt(coordinates * share * (1 - share))))
+def band_count(least: int) -> int:
+    """Bands after which a pair of the least similarity is missed with a chance of ``MISSED``."""
+    agreed = min((least / 100) ** BAND, 1 - MISSED)
+    return math.ceil(math.log(MISSED) / math.log1p(-agreed))
 
 
 def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
@@ -68,28 +65,35 @@ def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """The MinHash coordinates of a set that isn't empty, each of 32 bits."""
-    least = np.full(COORDINATES, 2**64 - 1, dtype=np.uint64)
-    for start in range(0, len(hashes), 2048):
-        part = hashes[start : start + 2048]
-        np.minimum(least, (FACTORS[:, None] * part + OFFSETS[:, None]).min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+def band_keys(hashes: np.ndarray, bands: int) -> np.ndarray:
+    """One key for each band of the MinHash signature of a set that isn't empty.
 
-
-def _profile(width: int):
-    @F.pandas_udf("n_shingles long, digest binary, coordinates array<int>, marks array<long>")
+    Each coordinate is the least of the hashes after a multiplication and an addition of its own.
+    """
+    chance = np.random.default_rng(12)
+    factors = chance.integers(0, 2**31, (bands * BAND, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = chance.integers(0, 2**32, (bands * BAND, 1), dtype=np.uint32)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    parts = [short[start : start + 2048] for start in range(0, len(short), 2048)]
+    least = np.min([(factors * part + offsets).min(axis=1) for part in parts], axis=0).astype(np.uint64)
+    keys = np.arange(bands, dtype=np.uint64)
+    for values in least.reshape(bands, BAND).T:
+        keys = (keys ^ (keys >> np.uint64(31))) * MIXER + values
+    return (keys ^ (keys >> np.uint64(31))) * MIXER
+
+
+def _profile(width: int, bands: int):
+    @F.pandas_udf("n_shingles long, digest binary, bands array<long>")
     def profile(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             hashes = shingle_set(text, width)
             if len(hashes):
-                values = signature(hashes)
-                marks = values.astype(np.uint8).view(np.int64)
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), values.view(np.int32), marks))
+                digest = xxhash.xxh3_128_digest(hashes.tobytes())
+                rows.append((len(hashes), digest, band_keys(hashes, bands).view(np.int64)))
             else:
-                rows.append((0, None, None, None))
-        return pd.DataFrame(rows, columns=["n_shingles", "digest", "coordinates", "marks"])
+                rows.append((0, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"])
 
     return profile
 
@@ -102,84 +106,67 @@ def _shingles(width: int):
     return shingles
 
 
-def collisions(one: Column, other: Column) -> Column:
-    """Coordinates in which two signatures agree. ``marks`` hold a byte of each, eight to a number."""
-    differing = F.lit(0)
-    for i in range(COORDINATES // 8):
-        bits = F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))
-        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift)).bitwiseAND(F.lit(mask))
-        differing = differing + F.bit_count(bits)
-    return F.lit(COORDINATES) - differing
-
-
-def _may_link(least: int) -> Column:
-    """Whether ``one`` and ``other`` aren't joined yet and may be alike, by their sizes and signatures."""
-    sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
-    near = F.least(*sizes) * 100 >= F.greatest(*sizes) * least
-    counted = collisions(F.col("one.marks"), F.col("other.marks"))
-    return (F.col("one.root") != F.col("other.root")) & near & (counted >= least_collisions(least))
-
-
-def _alike(one: Column, other: Column, least: int) -> Column:
-    """Whether two full sets reach the least similarity: shared / (one + other - shared) >= least / 100."""
-    shared = F.size(F.array_intersect(one, other)).cast("long")
-    return shared * (100 + least) >= (F.size(one) + F.size(other)).cast("long") * least
-
-
-def rare_postings(sets: DataFrame, least: int) -> DataFrame:
-    """``token`` and ``set`` (a struct with ``node``) for the rarest lists of each set that may have a partner.
-
-    With m of its coordinates held by other sets too, and t collisions needed,
-    a set meets every partner in the rarest m - t + 1 of those m lists. A set
-    with fewer than t such coordinates has no partner.
+def shared_counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many hashes each two sets share; the sets stand one after the other in ``hashes``."""
+    order = np.argsort(hashes)
+    ranked, owner = hashes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    same = ranked[1:] == ranked[:-1]
+    often = np.append(same, False) | np.insert(same, 0, False)
+    column = np.cumsum(~np.insert(same, 0, False)[often]) - 1
+    owner = owner[often]
+    shared = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    for start in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        first, last = np.searchsorted(column, (start, start + COLUMNS))
+        held = np.zeros((len(sizes), column[last - 1] + 1 - start), dtype=np.float32)
+        held[owner[first:last], column[first:last] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def joined_sets(shared: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """The first set that each set reaches by links: shared / (one + other - shared) >= least / 100."""
+    roots = np.arange(len(sizes))
+    left = roots
+    while len(left):
+        root, reached, left = left[0], left[:1], left[1:]
+        while len(reached) and len(left):
+            both = shared[np.ix_(reached, left)].astype(np.int64)
+            alike = (both * (100 + least) >= (sizes[reached, None] + sizes[left]) * least).any(axis=0)
+            reached, left = left[alike], left[~alike]
+            roots[reached] = root
+    return roots
+
+
+def _links(least: int):
+    def links(members: pa.Table) -> pa.Table:
+        nodes, sets = members["node"].to_numpy(), members["shingles"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        roots = joined_sets(shared_counts(sets.flatten().to_numpy(), sizes), sizes, least)
+        linked = roots != np.arange(len(roots))
+        return pa.table({"a": nodes[roots[linked]], "b": nodes[linked]})
+
+    return links
+
+
+def candidate_lists(sets: DataFrame) -> DataFrame:
+    """``token``, ``size`` and ``node`` for the lists of two sets or more, one of all lists with the same members."""
+    tokens = sets.select("node", F.explode("bands").alias("token"))
+    members = [F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all")]
+    lists = tokens.groupBy("token").agg(*members).filter("size > 1")
+    lists = lists.groupBy("size", "least", "all").agg(F.min("token").alias("token"))
+    return join_groups(tokens, lists.select("token", "size"), "token")
+
+
+def dealt_lists(lists: DataFrame) -> DataFrame:
+    """``token``, ``part`` and ``node``: lists of over ``MEMBERS`` sets in parts, so that any two sets share one.
+
+    The sets of a long list are dealt into stacks, and each part has two of the stacks.
     """
-    needed = least_collisions(least)
-    value = F.col("value").cast("long").bitwiseAND(0xFFFFFFFF)
-    tokens = sets.select("node", F.posexplode("coordinates").alias("place", "value")).select(
-        "node", F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(value).alias("token")
-    )
-    held = tokens.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
-    shared = join_groups(tokens, held, "token")
-    lists = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("lists"))
-    rare = lists.filter(F.size("lists") >= needed).withColumn(
-        "lists", F.slice("lists", F.lit(1), F.size("lists") - (needed - 1))
-    )
-    own = F.struct("node", F.col("node").alias("root"), "n_shingles", "marks", F.col("lists.token").alias("tokens")).alias("set")
-    return rare.join(sets, "node").select(own, F.explode("lists.token").alias("token"))
-
-
-def pivot_pairs(postings: DataFrame, least: int, turn: int) -> DataFrame:
-    """Pairs with enough collisions between the sets of each list and a few members, others in each turn."""
-    seeds = range(turn * PIVOTS, (turn + 1) * PIVOTS)
-    order = [F.min(F.struct(F.xxhash64("set.node", F.lit(i)), "set")).getField("set") for i in seeds]
-    pivots = postings.groupBy("token").agg(F.array_distinct(F.array(*order)).alias("pivots"))
-    met = join_groups(postings, pivots, "token").select(F.col("set").alias("one"), F.explode("pivots").alias("other"))
-    nodes = F.col("one.node"), F.col("other.node")
-    return met.filter(_may_link(least)).select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
-
-
-def open_postings(postings: DataFrame, roots: DataFrame, least: int) -> DataFrame:
-    """The postings of sets that may have a partner in their list to which they aren't joined."""
-    rooted = join_groups(postings.withColumn("node", F.col("set.node")), roots, "node", "left")
-    root = F.coalesce("root", "node")
-    rooted = rooted.select("token", F.col("set").withField("root", root).alias("set"), root.alias("root"))
-    mixed = rooted.groupBy("token").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-    lists = saved(join_groups(rooted.select("token", "set"), mixed.select("token"), "token"))
-    one, other = lists.toDF("token", "one"), lists.toDF("same", "other")
-    met = one.join(other, (F.col("token") == F.col("same")) & _may_link(least), "left_semi")
-    return saved(met.withColumnRenamed("one", "set"))
-
-
-def open_links(postings: DataFrame, shingles: DataFrame, least: int) -> DataFrame:
-    """Links between all sets of each list that aren't joined. A pair is looked at in its rarest common list."""
-    full = join_groups(postings.withColumn("node", F.col("set.node")), shingles, "node")
-    one = full.select("token", F.col("set").alias("one"), F.col("shingles").alias("own"))
-    other = full.select(F.col("token").alias("same"), F.col("set").alias("other"), F.col("shingles").alias("others"))
-    rarest = F.get(F.array_intersect("one.tokens", "other.tokens"), F.lit(0)) == F.col("token")
-    ordered = (F.col("token") == F.col("same")) & (F.col("one.root") < F.col("other.root"))
-    met = one.join(other, ordered & _may_link(least) & rarest & _alike(F.col("own"), F.col("others"), least))
-    return met.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+    stacks = F.ceil(F.col("size") / MEMBERS)
+    dealt = lists.withColumn("stacks", stacks).withColumn("own", F.pmod(F.xxhash64("node"), "stacks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("stacks") - 1), lambda x: (x != F.col("own")) | (F.col("stacks") == 1))
+    parts = F.transform(others, lambda x: F.least(x, "own") * F.col("stacks") + F.greatest(x, "own"))
+    return dealt.select("token", "node", F.explode(parts).alias("part"))
 
 
 def shingles_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -188,22 +175,13 @@ def shingles_of(nodes: DataFrame, sets: DataFrame, texts: DataFrame, width: int)
     A filter of bounded size, with a bit for each wanted document, keeps most
     others out of the shuffle.
     """
-    wanted = nodes.join(sets.select("node", "own"), "node").checkpoint()
+    wanted = saved(nodes.join(sets.select("node", "own"), "node"))
     bit = F.pmod("own", F.lit(FILTER_BITS))
     place = {"block": F.floor(bit / BITMAP_BITS), "bit": F.pmod("own", F.lit(BITMAP_BITS))}
     bits = wanted.withColumns(place).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
     near = texts.withColumns(place).join(F.broadcast(bits), "block").filter(bit_is_set("bits", "bit"))
     found = near.select("own", "text").join(wanted, "own").dropDuplicates(["own", "node"])
-    return saved(found.select("node", _shingles(width)("text").alias("shingles")))
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, least: int) -> DataFrame:
-    """The pairs whose full sets reach the least similarity."""
-    pairs = saved(pairs)
-    shingles = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, texts, width)
-    met = join_groups(pairs, shingles.toDF("a", "one"), "a")
-    met = join_groups(met, shingles.toDF("b", "other"), "b")
-    return saved(met.filter(_alike(F.col("one"), F.col("other"), least)).select("a", "b"))
+    return found.select("node", _shingles(width)("text").alias("shingles"))
 
 
 def near_copy_groups(
@@ -220,24 +198,17 @@ def near_copy_groups(
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(order).alias("id"), F.col(text).alias("text")).withColumn("own", F.xxhash64("id", "text"))
-    profiles = texts.select("id", "own", _profile(width)("text").alias("set")).select("id", "own", "set.*").checkpoint()
-    parts = [F.first(name).alias(name) for name in ("n_shingles", "coordinates", "marks")]
-    sets = profiles.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("first"), F.min("own").alias("own"), *parts)
+    profile = _profile(width, band_count(least))("text").alias("set")
+    profiles = saved(texts.select("id", "own", profile).select("id", "own", "set.*"))
+    parts = [F.min("id").alias("first"), F.min("own").alias("own"), F.first("bands").alias("bands")]
+    sets = profiles.filter("n_shingles > 0").groupBy("digest").agg(*parts)
     sets = saved(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    postings = saved(rare_postings(sets, least))
-    links = confirmed(pivot_pairs(postings, least, 0), sets, texts, width, least)
-    roots = connected_components(links)
-    left = open_postings(postings, roots, least)
-    for turn in range(1, ROUNDS):
-        if left.isEmpty():
-            break
-        links = links.union(confirmed(pivot_pairs(left, least, turn), sets, texts, width, least))
-        roots = connected_components(links)
-        left = open_postings(left, roots, least)
-    if not left.isEmpty():
-        shingles = shingles_of(left.select("set.node").distinct(), sets, texts, width)
-        roots = connected_components(links.union(saved(open_links(left, shingles, least))))
+    lists = saved(candidate_lists(sets))
+    shingles = shingles_of(lists.select("node").distinct(), sets, texts, width)
+    members = dealt_lists(lists).join(shingles, "node")
+    links = members.groupBy("token", "part").applyInArrow(_links(least), "a long, b long")
+    roots = connected_components(saved(links))
 
     rooted = sets.join(roots, "node", "left").select("digest", "first", F.coalesce("root", "node").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))

@@ -42,6 +42,20 @@ def test_groups_match_all_pairs(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_long_lists_in_parts_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MEMBERS", 15)
+    chance = random.Random(6)
+    base = [f"word{i}" for i in range(100)]
+    rows = []
+    # Most of these copies are a little less alike than a link takes.
+    for number in range(90):
+        edits = set(chance.sample(range(100), chance.choice([2, 7, 8, 9, 10])))
+        rows.append((number, " ".join(f"edit{number}x{i}" if i in edits else base[i] for i in range(100)), "x"))
+    found = minhash.near_copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    expected = groups(rows)
+    assert 1 < len(set(expected)) and {r.doc_id: r.component_id for r in found} == dict(enumerate(expected))
+
+
 def test_empty_table_and_null_ids(spark):
     assert minhash.near_copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(None, "a b c", "x"), (7, "a b c", "x")], SCHEMA)
