@@ -19,7 +19,7 @@ from string import ascii_letters
 from types import ModuleType
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,10 +28,10 @@ from formshred.llm.rows import field, pack, read_documents, unpack
 
 NONE = np.int64(2**62)
 # Texts of together so many characters are split into words before their new words are encoded.
-BLOCK_CHARS = 1 << 20
-# Leaves of all trees that are built at once, and stretches whose ids are remembered.
+BLOCK_CHARS = 1 << 19
+# Leaves of all trees that are built at once, and new stretches after which those not met since are forgotten.
 MOST_LEAVES = 1 << 18
-MOST_KNOWN = 1 << 20
+MOST_KNOWN = 1 << 17
 
 
 class WordEncoder:
@@ -136,12 +136,14 @@ class TextEncoder:
 
     def __init__(self, file: str):
         definition = json.loads(file)
-        rules = Tokenizer.from_str(file)
+        # The library gets the rules without the vocabulary, which would take memory in every Python worker.
+        model = definition["model"] | {"vocab": {}, "merges": []}
+        rules = Tokenizer.from_str(json.dumps(definition | {"model": model, "added_tokens": [], "post_processor": None}))
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.special = {token["content"]: np.int32(token["id"]).tobytes() for token in definition["added_tokens"]}
         self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.words = WordEncoder(definition)
-        self.known = dict(self.special)
+        self.known, self.older = dict(self.special), {}
         # Most stretches are ASCII letters, with a mark behind them or none. Where the rules only lower-case the
         # letters and part them from the mark, they needn't run for each.
         lower = ascii_letters.lower()
@@ -162,7 +164,8 @@ class TextEncoder:
         rows = [self._stretches(text) for text in texts]
         parts = set(chain.from_iterable(rows))
         if len(self.known) > MOST_KNOWN:
-            self.known = self.special | {part: self.known[part] for part in parts if part in self.known}
+            self.older, self.known = self.known, dict(self.special)
+        self.known |= {part: self.older[part] for part in parts if part in self.older}
         plain, words = [], {}
         for part in [part for part in parts if part not in self.known]:
             mark = part[-1:] if part[-1:] in self.marks else ""
@@ -190,6 +193,11 @@ def text_encoder(file: str) -> TextEncoder:
     return held["encoder"]
 
 
+def id_lists(found: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+
+
 def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the token ids of each text by a tokenizer file's text.
 
@@ -199,18 +207,20 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """
     file = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A Python worker still holds what the tasks before this one took.
+        pa.default_memory_pool().release_unused()
         encoder = text_encoder(file.value)
         for texts in batches:
             held, size = [], 0
             for one in texts:
-                held.append(one or "")
+                held.append(one.as_py() or "")
                 size += len(held[-1])
                 if size >= BLOCK_CHARS:
-                    yield pd.Series(encoder.encode(held), dtype=object)
+                    yield id_lists(encoder.encode(held))
                     held, size = [], 0
-            yield pd.Series(encoder.encode(held), dtype=object)
+            yield id_lists(encoder.encode(held))
 
     return unpack(pack(docs).withColumn("ids", ids(field(text))), ids=F.col("ids"))
 

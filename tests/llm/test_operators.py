@@ -174,6 +174,18 @@ def test_bpe_matches_the_library(spark, docs, empty):
     assert bpe.encode(empty, file).count() == 0
 
 
+def test_bpe_forgets_stretches_not_met_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "MOST_KNOWN", 100)
+    file = bpe.read_tokenizer()
+    encoder, library = bpe.TextEncoder(file), Tokenizer.from_str(file)
+    for number in range(0, 1000, 50):
+        texts = ["Often met, " + " ".join(f"once{i}" for i in range(number, number + 50))]
+        assert encoder.encode(texts)[0].tolist() == library.encode(texts[0], add_special_tokens=False).ids
+        assert "met," in encoder.known and len(encoder.known) + len(encoder.older) < 500
+
+
 def test_quality_model_learns_a_rule_of_two_features():
     rng = np.random.default_rng(3)
     values = rng.random((4000, len(quality.FEATURES)))
